@@ -248,3 +248,148 @@ def bridge_load(spark: SparkSession, root: str, day: date | None = None) -> Data
     return warehouse.new_bridge_pairs(
         wh.read("bridge_observation_weather"), wh.read("current_weather"), wh.read("dim_city"),
         wh.read("fact_weather_observation"), _day(wh, day))
+
+
+# Landed payloads.
+
+from skyledger.operators import payloads as payload_ops  # noqa: E402
+from skyledger.operators import reports, staging  # noqa: E402
+from skyledger.plans import ingest as ingest_plan  # noqa: E402
+from skyledger.plans import refresh as refresh_plan  # noqa: E402
+from skyledger.session import work_path  # noqa: E402
+from skyledger.sources import archive as archive_src  # noqa: E402
+from skyledger.sources import snapshot as snapshot_src  # noqa: E402
+from skyledger.sources.tables import bootstrap_warehouse, spread  # noqa: E402
+
+WAREHOUSE_TABLES = ["current_weather", "dim_city", "dim_weather_condition",
+                    "fact_weather_observation", "bridge_observation_weather"]
+
+
+def _payloads(wh: Warehouse) -> DataFrame:
+    return spread(wh.read("weather_payloads"))
+
+
+def payload_parse(spark: SparkSession, root: str) -> DataFrame:
+    return payload_ops.payload_parse(_payloads(open_warehouse(spark, root)))
+
+
+def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return payload_ops.flatten_payloads(_payloads(open_warehouse(spark, root)))
+
+
+def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return payload_ops.rejected_payloads(_payloads(open_warehouse(spark, root)))
+
+
+def merge_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return staging.merge_counts(wh.read("current_weather"),
+                                payload_ops.flatten_payloads(_payloads(wh)))
+
+
+def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ingest_run_report(
+        payload_ops.classify_payloads(_payloads(open_warehouse(spark, root))))
+
+
+def roster_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    classified = payload_ops.classify_payloads(_payloads(wh))
+    loaded = classified.where(F.col("reject_reason").isNull())
+    return reports.roster_name_resolution(wh.read("city_roster"), loaded)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_deliveries(_payloads(open_warehouse(spark, root)))
+
+
+def stale_roster_cities(spark: SparkSession, root: str) -> DataFrame:
+    wh = open_warehouse(spark, root)
+    return reports.stale_roster_cities(wh.read("city_roster"),
+                                       payload_ops.classify_payloads(_payloads(wh)))
+
+
+# Jobs that write.  Each writes into a fresh warehouse folder below the
+# session's checkpoint folder, loaded first from the tables at ``root``, and
+# returns what it wrote, read back.
+
+def _work_warehouse(spark: SparkSession, root: str, name: str, tables: list[str]) -> Warehouse:
+    configure_session(spark)
+    return bootstrap_warehouse(spark, root, work_path(spark, name), tables)
+
+
+def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the loadable payloads into staging, write it, and read it back."""
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "staging_upsert", ["current_weather"])
+    ingest_plan.merge_into_staging(out, payload_ops.flatten_payloads(_payloads(src)))
+    return out.read("current_weather")
+
+
+def hourly_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Whole ingestion (archive, quarantine, staging merge, refresh); returns staging."""
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "hourly_ingest", WAREHOUSE_TABLES)
+    ingest_plan.ingest_payloads(spark, _payloads(src), out.root, refresh=True)
+    return out.read("current_weather")
+
+
+def warehouse_refresh(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """Refresh for one ingestion day; returns the row count of each written table."""
+    src = open_warehouse(spark, root)
+    the_day = _day(src, day)
+    out = _work_warehouse(spark, root, "warehouse_refresh", WAREHOUSE_TABLES)
+    return refresh_plan.refresh_warehouse(spark, out.root, the_day)
+
+
+def full_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh over every staged row whatever its ingestion day; returns row counts."""
+    out = _work_warehouse(spark, root, "backfill", WAREHOUSE_TABLES)
+    return refresh_plan.refresh_warehouse(spark, out.root, None)
+
+
+def mart_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the three marts from the fact; returns their row counts."""
+    src = open_warehouse(spark, root)
+    out = Warehouse(spark, work_path(spark, "mart_rebuild"))
+    refresh_plan.rebuild_marts(out, src.read("fact_weather_observation"))
+    return refresh_plan.table_counts(out, refresh_plan.MART_TABLES)
+
+
+def incremental_daily_refresh(spark: SparkSession, root: str,
+                              day: date | None = None) -> DataFrame:
+    """Fact load for the day, then only the touched daily partitions rewritten."""
+    src = open_warehouse(spark, root)
+    the_day = _day(src, day)
+    out = _work_warehouse(spark, root, "incremental_daily",
+                          ["current_weather", "dim_city", "fact_weather_observation"])
+    out.replace("fact_weather_daily", marts.daily_summary(out.read("fact_weather_observation")),
+                partition_by=["date"], sort_within=["city_id"])
+    refresh_plan.load_facts_incrementally(out, the_day)
+    return out.read("fact_weather_daily")
+
+
+def raw_payload_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the landed payloads by requested city, run date and hour; read it back."""
+    src = open_warehouse(spark, root)
+    path = work_path(spark, "raw_archive")
+    archive_src.archive_payloads(spark, _payloads(src), path)
+    return archive_src.read_archive(spark, path).select("city", "body", "run_date", "run_hour")
+
+
+def jsonl_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write JSON-lines snapshot files per landed second; returns (payload_id, line)."""
+    lines = snapshot_src.snapshot_lines(_payloads(open_warehouse(spark, root)))
+    snapshot_src.write_snapshots(lines, work_path(spark, "snapshots")).collect()
+    return lines.select("payload_id", "line")
+
+
+def staging_rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the payloads, then rebuild staging from the archive alone."""
+    src = open_warehouse(spark, root)
+    out = Warehouse(spark, work_path(spark, "staging_rebuild"))
+    archive_src.archive_payloads(spark, _payloads(src), out.path("raw_payload_archive"))
+    replay = archive_src.archived_payloads(
+        archive_src.read_archive(spark, out.path("raw_payload_archive")))
+    ingest_plan.merge_into_staging(out, payload_ops.flatten_payloads(replay))
+    return out.read("current_weather")

@@ -66,7 +66,10 @@ MART_WEATHER_TREND = _struct(
     ("city_id", _L), ("date", _DT), ("avg_temperature", _D), ("previous_day_temperature", _D),
     ("average_temp", _D), ("temperature_change", _D), ("temperature_trend", _S))
 
-RAW_ARCHIVE = _struct(("city", _S), ("body", _S), ("run_date", _DT), ("run_hour", _I))
+# Raw archive: the body per requested city and run hour, with the landing
+# time and payload id that let staging be replayed from the archive alone.
+RAW_ARCHIVE = _struct(("city", _S), ("body", _S), ("run_date", _DT), ("run_hour", _I),
+                      ("landed_at", _TS), ("payload_id", _L))
 
 REJECTS = _struct(("payload_id", _L), ("requested_city", _S), ("run_hour", _TS),
                   ("reject_reason", _S))

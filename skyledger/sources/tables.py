@@ -7,11 +7,20 @@ A warehouse is a folder holding one Parquet table per name, at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from skyledger.functions.timefns import utc_date
 from skyledger.schemas import TABLES
 
+# Tables written partitioned by the UTC date of their observation time.  A
+# row's key includes that time, so rows never move between partitions, and a
+# merge only reads and rewrites the dates its batch touches.
+DATE_PARTITIONED = {"current_weather": "observation_time",
+                    "fact_weather_observation": "observation_time"}
+DATE_PARTITION_COLUMN = "observation_date"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -84,7 +93,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """The tables of one warehouse folder."""
+    """The tables of one warehouse folder.
+
+    Tables may be flat (as exported) or, for staging and the fact, partitioned
+    by observation date (as this package writes them); reads handle both.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -93,14 +106,65 @@ class Warehouse:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLES[name])
+    def is_date_partitioned(self, name: str) -> bool:
+        if name not in DATE_PARTITIONED:
+            return False
+        try:
+            return DATE_PARTITION_COLUMN in self.spark.read.parquet(self.path(name)).columns
+        except AnalysisException:
+            return False
+
+    def read(self, name: str, dates=None) -> DataFrame:
+        """Scan a table; ``dates`` keeps only rows observed on those UTC dates
+        (``None`` in the list selects rows without an observation time).
+        On a date-partitioned table this prunes whole partitions."""
+        schema = TABLES[name]
+        if dates is None:
+            return read_table(self.spark, self.path(name), schema)
+        wanted = [d for d in dates if d is not None]
+        with_null = len(wanted) != len(dates)
+        if self.is_date_partitioned(name):
+            full = T.StructType(schema.fields + [T.StructField(DATE_PARTITION_COLUMN, T.DateType())])
+            df = self.spark.read.schema(full).parquet(self.path(name))
+            day = F.col(DATE_PARTITION_COLUMN)
+        else:
+            df = read_table(self.spark, self.path(name), schema)
+            day = utc_date(F.col(DATE_PARTITIONED[name]))
+        cond = day.isin(wanted) if wanted else F.lit(False)
+        if with_null:
+            cond = cond | day.isNull()
+        return df.where(cond).select(*schema.names)
+
+    def write_dates(self, name: str, df: DataFrame) -> None:
+        """Rewrite the observation-date partitions present in ``df`` (a frame
+        that does not read them, e.g. a materialised one)."""
+        ts = DATE_PARTITIONED[name]
+        out = df.select(*TABLES[name].names).withColumn(DATE_PARTITION_COLUMN,
+                                                        utc_date(F.col(ts)))
+        overwrite_partitions(out, self.path(name), [DATE_PARTITION_COLUMN])
+
+    def append_dates(self, name: str, df: DataFrame) -> None:
+        """Append rows to a date-partitioned table."""
+        ts = DATE_PARTITIONED[name]
+        out = df.select(*TABLES[name].names).withColumn(DATE_PARTITION_COLUMN,
+                                                        utc_date(F.col(ts)))
+        (out.repartition(DATE_PARTITION_COLUMN).write.mode("append")
+         .partitionBy(DATE_PARTITION_COLUMN).parquet(self.path(name)))
 
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name))
 
     def ensure(self, name: str) -> bool:
-        return ensure_table(self.spark, self.path(name), TABLES[name])
+        """Create the table empty if absent, in its partitioned layout if it has one."""
+        if name not in DATE_PARTITIONED:
+            return ensure_table(self.spark, self.path(name), TABLES[name])
+        if table_exists(self.spark, self.path(name)):
+            return False
+        schema = T.StructType(TABLES[name].fields
+                              + [T.StructField(DATE_PARTITION_COLUMN, T.DateType())])
+        (self.spark.createDataFrame([], schema).write.mode("ignore")
+         .partitionBy(DATE_PARTITION_COLUMN).parquet(self.path(name)))
+        return True
 
     def append(self, name: str, df: DataFrame) -> None:
         append_table(df.select(*TABLES[name].names), self.path(name))
@@ -111,3 +175,34 @@ class Warehouse:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+
+def bootstrap_warehouse(spark: SparkSession, source_root: str, root: str,
+                        names: list[str]) -> Warehouse:
+    """Load exported tables into a warehouse folder in this package's layout.
+
+    Staging and the fact are written partitioned by observation date; the
+    other tables are copied as they are.
+    """
+    source, target = Warehouse(spark, source_root), Warehouse(spark, root)
+    for name in names:
+        df = source.read(name)
+        if name in DATE_PARTITIONED:
+            target.append_dates(name, df)
+        else:
+            target.append(name, df)
+    return target
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer.
+
+    Parsing a response body costs far more than moving it, so a few large
+    files of bodies are worth one shuffle; inputs already split finer than
+    that are left alone.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
