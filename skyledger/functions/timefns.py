@@ -60,3 +60,14 @@ def epoch_in_range(seconds: Column) -> Column:
 def epoch_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to an instant; NULL outside years 1-9999."""
     return F.when(epoch_in_range(seconds), F.timestamp_seconds(seconds))
+
+
+def utc_stamp(ts: Column) -> Column:
+    """'yyyyMMdd_HHmmss' of an instant in UTC."""
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+    return F.concat(F.date_format(utc_date(ts), "yyyyMMdd"), F.lit("_"),
+                    two(F.floor(secs / 3600)), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)),
+                    two(F.pmod(secs, F.lit(60))))

@@ -295,7 +295,8 @@ def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
 def roster_name_resolution(spark: SparkSession, root: str) -> DataFrame:
     wh = open_warehouse(spark, root)
     classified = payload_ops.classify_payloads(_payloads(wh))
-    loaded = classified.where(F.col("reject_reason").isNull())
+    loaded = payload_ops.keep_where(classified, F.col("reject_reason").isNull(),
+                                    ["requested_city", "city_name", "country"])
     return reports.roster_name_resolution(wh.read("city_roster"), loaded)
 
 

@@ -119,16 +119,28 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         *fields, F.col("landed_at").alias("ingestion_timestamp"))
 
 
+def keep_where(classified: DataFrame, cond, cols: list[str]) -> DataFrame:
+    """Rows of ``classified`` where ``cond`` holds, projected to ``cols``.
+
+    Written as a generator over a zero- or one-element array rather than a
+    filter: a filter would be pushed below the decode projection, and the
+    optimizer would then inline the JSON decode into every field it reads.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    none = F.array_remove(F.array(row), row)
+    return classified.select(F.inline(F.when(cond, F.array(row)).otherwise(none)))
+
+
 def loaded_rows(classified: DataFrame) -> DataFrame:
     """Flattened staging rows of the loadable payloads, keyed by payload id."""
-    return (classified.where(F.col("reject_reason").isNull())
-            .select("payload_id", *STAGING_COLUMNS))
+    return keep_where(classified, F.col("reject_reason").isNull(),
+                       ["payload_id", *STAGING_COLUMNS])
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Quarantined payloads with their reason."""
-    return (classified.where(F.col("reject_reason").isNotNull())
-            .select("payload_id", "requested_city", "run_hour", "reject_reason"))
+    return keep_where(classified, F.col("reject_reason").isNotNull(),
+                       ["payload_id", "requested_city", "run_hour", "reject_reason"])
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:

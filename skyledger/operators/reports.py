@@ -12,6 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.payloads import keep_where
+
 
 def ingest_run_report(classified: DataFrame) -> DataFrame:
     """Per scheduled run hour: polls, fetch failures, other rejects, loads, defaulted loads."""
@@ -57,8 +59,9 @@ def stale_roster_cities(roster: DataFrame, classified: DataFrame) -> DataFrame:
     The latest run hour is a single scalar read on the driver.
     """
     latest = classified.agg(F.max("run_hour")).first()[0]
-    last_loaded = (classified.where(F.col("reject_reason").isNull())
-                   .groupBy("requested_city").agg(F.max("run_hour").alias("last_loaded_run_hour")))
+    loaded = keep_where(classified, F.col("reject_reason").isNull(), ["requested_city", "run_hour"])
+    last_loaded = (loaded.groupBy("requested_city")
+                   .agg(F.max("run_hour").alias("last_loaded_run_hour")))
     joined = roster.join(last_loaded, roster["city"] == last_loaded["requested_city"], "left")
     if latest is None:
         return joined.where(F.lit(False)).select("roster_id", "city", "added_at",

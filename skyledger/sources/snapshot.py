@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.payloads import decode_payloads
+from skyledger.functions.timefns import utc_stamp
+from skyledger.operators.payloads import decode_payloads, keep_where
 
 SNAPSHOT_PREFIX = "weather_raw_"
 
@@ -26,11 +27,12 @@ def snapshot_lines(payloads: DataFrame) -> DataFrame:
     The line re-encodes the decoded value on one line: key order, spacing and
     number spelling may differ from the body, the value does not.
     """
-    decoded = decode_payloads(payloads)
-    return (decoded.where((F.col("http_status") == 200) & F.col("is_json"))
-            .select("payload_id",
-                    F.to_json(F.variant_get(F.col("_doc"), "$[0]", "variant")).alias("line"),
-                    F.date_format(F.col("landed_at"), "yyyyMMdd_HHmmss").alias("stamp")))
+    decoded = decode_payloads(payloads).select(
+        "payload_id", "http_status", "is_json",
+        F.to_json(F.variant_get(F.col("_doc"), "$[0]", "variant")).alias("line"),
+        utc_stamp(F.col("landed_at")).alias("stamp"))
+    return keep_where(decoded, (F.col("http_status") == 200) & F.col("is_json"),
+                      ["payload_id", "line", "stamp"])
 
 
 def _file_writer(out_dir: str):
