@@ -46,20 +46,20 @@ def load_star(wh: Warehouse, days) -> None:
     dim_city = materialize(warehouse.merge_dim_city(wh.read("dim_city"), day_rows, None))
     wh.replace("dim_city", dim_city)
 
-    new_conditions = materialize(
-        warehouse.new_conditions(wh.read("dim_weather_condition"), staging))
-    wh.append("dim_weather_condition", new_conditions)
+    # Appends may read the table they extend: new files only become visible
+    # when the write commits, so a retried task sees the same input.
+    wh.append("dim_weather_condition",
+              warehouse.new_conditions(wh.read("dim_weather_condition"), staging))
 
     dim_city = wh.read("dim_city")
     dates = [d for d in _observation_dates(day_rows) if d is not None]
     fact_days = wh.read("fact_weather_observation", dates)
-    new_facts = materialize(warehouse.new_facts(fact_days, day_rows, dim_city, None))
-    wh.append_dates("fact_weather_observation", new_facts)
+    wh.append_dates("fact_weather_observation",
+                    warehouse.new_facts(fact_days, day_rows, dim_city, None))
 
     fact_days = wh.read("fact_weather_observation", dates)
-    new_pairs = materialize(warehouse.new_bridge_pairs(
+    wh.append("bridge_observation_weather", warehouse.new_bridge_pairs(
         wh.read("bridge_observation_weather"), day_rows, dim_city, fact_days, None))
-    wh.append("bridge_observation_weather", new_pairs)
 
 
 def rebuild_marts(wh: Warehouse, fact: DataFrame | None = None) -> None:

@@ -15,6 +15,9 @@ JOB_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Date-partitioned tables hold one folder per observation day (hundreds to a
+    # few thousand); listing them with driver threads beats launching a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 

@@ -102,6 +102,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layout: dict[str, bool] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -109,10 +110,13 @@ class Warehouse:
     def is_date_partitioned(self, name: str) -> bool:
         if name not in DATE_PARTITIONED:
             return False
-        try:
-            return DATE_PARTITION_COLUMN in self.spark.read.parquet(self.path(name)).columns
-        except AnalysisException:
-            return False
+        if name not in self._layout:
+            try:
+                cols = self.spark.read.parquet(self.path(name)).columns
+            except AnalysisException:
+                return False
+            self._layout[name] = DATE_PARTITION_COLUMN in cols
+        return self._layout[name]
 
     def read(self, name: str, dates=None) -> DataFrame:
         """Scan a table; ``dates`` keeps only rows observed on those UTC dates
@@ -142,6 +146,7 @@ class Warehouse:
         out = df.select(*TABLES[name].names).withColumn(DATE_PARTITION_COLUMN,
                                                         utc_date(F.col(ts)))
         overwrite_partitions(out, self.path(name), [DATE_PARTITION_COLUMN])
+        self._layout[name] = True
 
     def append_dates(self, name: str, df: DataFrame) -> None:
         """Append rows to a date-partitioned table."""
@@ -150,6 +155,7 @@ class Warehouse:
                                                         utc_date(F.col(ts)))
         (out.repartition(DATE_PARTITION_COLUMN).write.mode("append")
          .partitionBy(DATE_PARTITION_COLUMN).parquet(self.path(name)))
+        self._layout[name] = True
 
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name))
