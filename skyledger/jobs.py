@@ -235,19 +235,30 @@ def merge_dim_condition(spark: SparkSession, root: str) -> DataFrame:
                                          wh.read("current_weather"))
 
 
+def _fact_for_day(wh: Warehouse, the_day: date) -> DataFrame:
+    """The fact restricted to the observation dates staged on ``the_day``: an
+    insert-only load can only collide with facts observed on those dates."""
+    day_rows = warehouse.ingested_on(wh.read("current_weather"), the_day)
+    dates = [r[0] for r in day_rows.where(F.col("observation_time").isNotNull())
+             .select(utc_date(F.col("observation_time"))).distinct().collect()]
+    return wh.read("fact_weather_observation", dates)
+
+
 def fact_load(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """Rows the insert-only fact load adds for the day (computed, not written)."""
     wh = open_warehouse(spark, root)
-    return warehouse.new_facts(wh.read("fact_weather_observation"), wh.read("current_weather"),
-                               wh.read("dim_city"), _day(wh, day))
+    the_day = _day(wh, day)
+    return warehouse.new_facts(_fact_for_day(wh, the_day), wh.read("current_weather"),
+                               wh.read("dim_city"), the_day)
 
 
 def bridge_load(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """Bridge pairs the day adds (computed, not written)."""
     wh = open_warehouse(spark, root)
+    the_day = _day(wh, day)
     return warehouse.new_bridge_pairs(
         wh.read("bridge_observation_weather"), wh.read("current_weather"), wh.read("dim_city"),
-        wh.read("fact_weather_observation"), _day(wh, day))
+        _fact_for_day(wh, the_day), the_day)
 
 
 # Landed payloads.

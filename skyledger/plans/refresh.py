@@ -38,8 +38,9 @@ def _observation_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(utc_date(F.col("observation_time"))).distinct().collect()]
 
 
-def load_star(wh: Warehouse, days) -> None:
-    """Merge the staged rows of ``days`` (None: all rows) into the star schema."""
+def load_star(wh: Warehouse, days) -> DataFrame:
+    """Merge the staged rows of ``days`` (None: all rows) into the star schema;
+    returns the (materialised) rows added to the fact."""
     staging = wh.read("current_weather")
     day_rows = materialize(warehouse.ingested_on(staging, days))
 
@@ -54,12 +55,21 @@ def load_star(wh: Warehouse, days) -> None:
     dim_city = wh.read("dim_city")
     dates = [d for d in _observation_dates(day_rows) if d is not None]
     fact_days = wh.read("fact_weather_observation", dates)
-    wh.append_dates("fact_weather_observation",
-                    warehouse.new_facts(fact_days, day_rows, dim_city, None))
+    new_facts = materialize(warehouse.new_facts(fact_days, day_rows, dim_city, None))
+    wh.append_dates("fact_weather_observation", new_facts)
 
     fact_days = wh.read("fact_weather_observation", dates)
     wh.append("bridge_observation_weather", warehouse.new_bridge_pairs(
         wh.read("bridge_observation_weather"), day_rows, dim_city, fact_days, None))
+    return new_facts
+
+
+def rebuild_window_marts(wh: Warehouse) -> None:
+    """Replace the rolling and trend marts from the stored daily summary
+    (one row per city and day, far smaller than the fact)."""
+    daily = wh.read("fact_weather_daily")
+    wh.replace("mart_weather_7day", marts.rolling_7day(daily))
+    wh.replace("mart_weather_trend", marts.temperature_trend(daily))
 
 
 def rebuild_marts(wh: Warehouse, fact: DataFrame | None = None) -> None:
@@ -68,20 +78,29 @@ def rebuild_marts(wh: Warehouse, fact: DataFrame | None = None) -> None:
     fact = fact if fact is not None else wh.read("fact_weather_observation")
     wh.replace("fact_weather_daily", marts.daily_summary(fact),
                partition_by=["date"], sort_within=["city_id"])
-    daily = wh.read("fact_weather_daily")
-    wh.replace("mart_weather_7day", marts.rolling_7day(daily))
-    wh.replace("mart_weather_trend", marts.temperature_trend(daily))
+    rebuild_window_marts(wh)
 
 
-def refresh_warehouse(spark: SparkSession, root: str, days) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, root: str, days,
+                      incremental_marts: bool = True) -> DataFrame:
     """Refresh the warehouse at ``root`` for ingestion ``days`` (a date, a list
-    of dates, or None for every staged row); returns the table row counts."""
+    of dates, or None for every staged row); returns the table row counts.
+
+    The fact only gains rows, so once a daily summary exists it is brought up
+    to date by rewriting the date partitions of the new facts; the result is
+    the summary of the whole fact either way.  Without a stored summary (or
+    with ``incremental_marts=False``) it is rebuilt from the whole fact.
+    """
     configure_session(spark)
     wh = Warehouse(spark, root)
     for name in ["current_weather", *STAR_TABLES]:
         wh.ensure(name)
-    load_star(wh, days)
-    rebuild_marts(wh)
+    new_facts = load_star(wh, days)
+    if incremental_marts and wh.exists("fact_weather_daily"):
+        refresh_daily_incrementally(wh, new_facts)
+        rebuild_window_marts(wh)
+    else:
+        rebuild_marts(wh)
     return table_counts(wh, STAR_TABLES + MART_TABLES)
 
 

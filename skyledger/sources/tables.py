@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from skyledger.functions.timefns import utc_date
+from skyledger.functions.timefns import on_utc_days, utc_date
 from skyledger.schemas import TABLES
 
 # Tables written partitioned by the UTC date of their observation time.  A
@@ -131,12 +131,16 @@ class Warehouse:
             full = T.StructType(schema.fields + [T.StructField(DATE_PARTITION_COLUMN, T.DateType())])
             df = self.spark.read.schema(full).parquet(self.path(name))
             day = F.col(DATE_PARTITION_COLUMN)
+            cond = day.isin(wanted) if wanted else F.lit(False)
+            if with_null:
+                cond = cond | day.isNull()
         else:
+            # Timestamp ranges reach the Parquet reader and skip row groups.
             df = read_table(self.spark, self.path(name), schema)
-            day = utc_date(F.col(DATE_PARTITIONED[name]))
-        cond = day.isin(wanted) if wanted else F.lit(False)
-        if with_null:
-            cond = cond | day.isNull()
+            ts = F.col(DATE_PARTITIONED[name])
+            cond = on_utc_days(ts, wanted) if wanted else F.lit(False)
+            if with_null:
+                cond = cond | ts.isNull()
         return df.where(cond).select(*schema.names)
 
     def write_dates(self, name: str, df: DataFrame) -> None:

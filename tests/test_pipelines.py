@@ -197,3 +197,19 @@ def test_full_backfill_runs_twice_to_same_tables(spark, scratch):
     twice = {r["table_name"]: r["row_count"] for r in R.refresh_warehouse(spark, scratch, None).collect()}
     assert once == twice and _tables(wh, names) == snap
     assert isinstance(wh, Warehouse)
+
+
+def test_incremental_marts_equal_full_rebuild(spark, scratch):
+    names = ["current_weather", "dim_city", "dim_weather_condition",
+             "fact_weather_observation", "bridge_observation_weather"]
+    wh = bootstrap_warehouse(spark, data_dir("sf0.01"), scratch, names)
+    R.refresh_warehouse(spark, scratch, date(2026, 6, 24))
+    R.refresh_warehouse(spark, scratch, [DAY, date(2026, 6, 26)])
+    fact = wh.read("fact_weather_observation")
+    daily = marts.daily_summary(fact)
+    for name, want in [("fact_weather_daily", daily),
+                       ("mart_weather_7day", marts.rolling_7day(daily)),
+                       ("mart_weather_trend", marts.temperature_trend(daily))]:
+        got = wh.read(name)
+        assert normalise([tuple(r) for r in got.collect()]) == normalise(
+            [tuple(r) for r in want.select(*got.columns).collect()]), name
