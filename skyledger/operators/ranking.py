@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.tables import materialize
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     if not cols:
@@ -35,8 +37,8 @@ def dense_rank_desc(df: DataFrame, value_col: str, partition_cols: list[str] | N
     numbered = (distinct_values.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
                 .withColumn("_slice", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    numbered = materialize(numbered)
     slices = numbered.groupBy("_slice", *keys).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # One row per (slice, key): bounded by the number of slices plus keys.

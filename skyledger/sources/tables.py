@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from skyledger.functions.timefns import on_utc_days, utc_date
 from skyledger.schemas import TABLES
+from skyledger.session import checkpoint_root
 
 # Tables written partitioned by the UTC date of their observation time.  A
 # row's key includes that time, so rows never move between partitions, and a
@@ -89,6 +90,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used before a table is overwritten with rows computed from itself, and to
     keep retried tasks from recomputing long plans after an executor is lost.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
