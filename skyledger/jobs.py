@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import utc_date
-from skyledger.operators import analytics, marts, quality, warehouse
+from skyledger.operators import analytics, marts, quality, reports, staging, warehouse
+from skyledger.operators import payloads as payload_ops
 from skyledger.operators.joins import bounded_broadcast
-from skyledger.session import configure_session
-from skyledger.sources.tables import Warehouse
+from skyledger.plans import ingest as ingest_plan
+from skyledger.plans import refresh as refresh_plan
+from skyledger.session import configure_session, work_path
+from skyledger.sources import archive as archive_src
+from skyledger.sources import snapshot as snapshot_src
+from skyledger.sources.tables import Warehouse, bootstrap_warehouse, spread
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -263,14 +268,6 @@ def bridge_load(spark: SparkSession, root: str, day: date | None = None) -> Data
 
 # Landed payloads.
 
-from skyledger.operators import payloads as payload_ops  # noqa: E402
-from skyledger.operators import reports, staging  # noqa: E402
-from skyledger.plans import ingest as ingest_plan  # noqa: E402
-from skyledger.plans import refresh as refresh_plan  # noqa: E402
-from skyledger.session import work_path  # noqa: E402
-from skyledger.sources import archive as archive_src  # noqa: E402
-from skyledger.sources import snapshot as snapshot_src  # noqa: E402
-from skyledger.sources.tables import bootstrap_warehouse, spread  # noqa: E402
 
 WAREHOUSE_TABLES = ["current_weather", "dim_city", "dim_weather_condition",
                     "fact_weather_observation", "bridge_observation_weather"]
