@@ -145,6 +145,15 @@ def approx_distinct_cities_per_day(spark: SparkSession, root: str) -> DataFrame:
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
+def wind_direction_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.wind_direction_mix(
+        open_warehouse(spark, root).read("fact_weather_observation"))
+
+
+def monthly_diurnal_range(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_diurnal_range(_daily(open_warehouse(spark, root)))
+
+
 # Audits.
 
 def latest_observation_per_city(spark: SparkSession, root: str) -> DataFrame:

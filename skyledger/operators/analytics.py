@@ -147,6 +147,38 @@ def approx_distinct_cities_per_day(fact: DataFrame, rsd: float = 0.01) -> DataFr
                  F.approx_count_distinct("city_id", rsd).alias("active_cities")))
 
 
+# Compass sectors of 45 degrees, clockwise from north.
+COMPASS_SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def wind_direction_mix(fact: DataFrame) -> DataFrame:
+    """Per city, UTC month and compass sector: observations and mean wind speed.
+
+    A direction falls in the 45-degree sector centred on its compass point
+    (N covers 337.5 to 22.5 degrees).  Observations without a time or a
+    direction are left out.
+    """
+    sector_index = F.pmod(F.floor((F.pmod(F.col("wind_degree"), F.lit(360)) + 22.5) / 45),
+                          F.lit(8)).cast("int")
+    sectors = F.array(*[F.lit(s) for s in COMPASS_SECTORS])
+    obs = (_timed(fact).where(F.col("wind_degree").isNotNull())
+           .select("city_id", utc_month(F.col("observation_time")).alias("month"),
+                   F.element_at(sectors, sector_index + 1).alias("sector"), "wind_speed"))
+    return (obs.groupBy("city_id", "month", "sector")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("wind_speed").alias("avg_wind_speed")))
+
+
+def monthly_diurnal_range(daily: DataFrame) -> DataFrame:
+    """Per city and month: mean daily temperature range (max of temp_max minus
+    min of temp_min) over dated days that have both, and the number of days."""
+    days = (daily.where(F.col("date").isNotNull() & F.col("min_temperature").isNotNull()
+                        & F.col("max_temperature").isNotNull())
+            .select("city_id", F.trunc("date", "month").alias("month"),
+                    (F.col("max_temperature") - F.col("min_temperature")).alias("range")))
+    return (days.groupBy("city_id", "month")
+            .agg(F.avg("range").alias("avg_diurnal_range"), F.count(F.lit(1)).alias("n_days")))
+
+
 # Reference SQL (DuckDB) over tables registered as views under their own names.
 
 _UTC_DATE = "CAST(observation_time AT TIME ZONE 'UTC' AS DATE)"
@@ -231,3 +263,24 @@ SELECT city_id, {_UTC_DATE} AS date,
 FROM fact_weather_observation WHERE observation_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+WIND_DIRECTION_MIX_SQL = f"""
+SELECT city_id, {_UTC_MONTH} AS month,
+       (['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'])[
+         CAST(((floor((((wind_degree % 360) + 360) % 360 + 22.5) / 45) % 8) + 8) % 8 AS INTEGER) + 1]
+         AS sector,
+       COUNT(*) AS n, AVG(wind_speed) AS avg_wind_speed
+FROM fact_weather_observation
+WHERE observation_time IS NOT NULL AND wind_degree IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+MONTHLY_DIURNAL_RANGE_SQL = f"""
+WITH daily AS (
+  SELECT city_id, {_UTC_DATE} AS date, MIN(temp_min) AS lo, MAX(temp_max) AS hi
+  FROM fact_weather_observation GROUP BY 1, 2)
+SELECT city_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       AVG(hi - lo) AS avg_diurnal_range, COUNT(*) AS n_days
+FROM daily WHERE date IS NOT NULL AND lo IS NOT NULL AND hi IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -30,6 +30,8 @@ CASES = {
     "country_daily_summary": (jobs.country_daily_summary, analytics.COUNTRY_DAILY_SUMMARY_SQL),
     "daily_condition_mix": (jobs.daily_condition_mix, analytics.DAILY_CONDITION_MIX_SQL),
     "daily_hour_coverage": (jobs.daily_hour_coverage, analytics.DAILY_HOUR_COVERAGE_SQL),
+    "wind_direction_mix": (jobs.wind_direction_mix, analytics.WIND_DIRECTION_MIX_SQL),
+    "monthly_diurnal_range": (jobs.monthly_diurnal_range, analytics.MONTHLY_DIURNAL_RANGE_SQL),
     "latest_observation_per_city": (jobs.latest_observation_per_city,
                                     quality.LATEST_OBSERVATION_PER_CITY_SQL),
     "dim_city_duplicates": (jobs.dim_city_duplicates, quality.DIM_CITY_DUPLICATES_SQL),
