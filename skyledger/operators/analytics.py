@@ -91,14 +91,22 @@ def monthly_city_ranking(fact: DataFrame) -> DataFrame:
 
 
 def country_daily_summary(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """Per country and UTC day: mean temperature, reporting cities, observations."""
-    obs = _timed(fact).select("city_id", "temperature",
-                              utc_date(F.col("observation_time")).alias("date"))
-    joined = obs.join(dim_city.select("city_id", "country"), "city_id")
+    """Per country and UTC day: mean temperature, reporting cities, observations.
+
+    Observations are first reduced to one row per city and day (sum and count
+    of temperatures, row count), so the join with the city dimension and the
+    per-country shuffle carry city-days, not observations.
+    """
+    per_city_day = (_timed(fact)
+                    .groupBy("city_id", utc_date(F.col("observation_time")).alias("date"))
+                    .agg(F.sum("temperature").alias("t_sum"),
+                         F.count("temperature").alias("t_n"),
+                         F.count(F.lit(1)).alias("rows")))
+    joined = per_city_day.join(dim_city.select("city_id", "country"), "city_id")
     return (joined.groupBy("country", "date")
-            .agg(F.avg("temperature").alias("avg_temperature"),
+            .agg(F.try_divide(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
                  F.countDistinct("city_id").alias("city_count"),
-                 F.count(F.lit(1)).alias("observation_count")))
+                 F.sum("rows").alias("observation_count")))
 
 
 def daily_condition_mix(fact: DataFrame, bridge: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -58,8 +58,11 @@ def referential_integrity(fact: DataFrame, dim_city: DataFrame, bridge: DataFram
                           dim_condition: DataFrame) -> DataFrame:
     """Counts of fact and bridge rows whose references are missing."""
     def orphan_count(name, rows, ref, key):
-        return (rows.select(key).join(ref.select(key).distinct(), key, "left_anti")
-                .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check_name"), "n"))
+        # Count rows per key first: a key holding many rows reaches the join once.
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        return (per_key.join(ref.select(key).distinct(), key, "left_anti")
+                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
+                .select(F.lit(name).alias("check_name"), "n"))
     return (orphan_count("fact_without_city", fact, dim_city, "city_id")
             .unionByName(orphan_count("bridge_without_fact", bridge, fact, "observation_id"))
             .unionByName(orphan_count("bridge_without_condition", bridge, dim_condition,
@@ -107,10 +110,16 @@ def late_arrivals(staging: DataFrame) -> DataFrame:
                         F.datediff("ingestion_date", "observation_date").cast("int")))
 
 
-def _loaded_keys(dim_city: DataFrame, fact: DataFrame) -> DataFrame:
-    """Distinct (name, country, time) that some dimension row of the key has in the fact."""
-    return (fact.select("city_id", "observation_time")
-            .join(dim_city.select("city_id", *CITY_KEY), "city_id")
+def _loaded_keys(keys: DataFrame, dim_city: DataFrame, fact: DataFrame) -> DataFrame:
+    """Those distinct staged (name, country, time) that some dimension row of
+    the key has in the fact.
+
+    The staged keys take their city ids first, so the fact is matched on
+    (city_id, observation_time), a key no busy city can overload.
+    """
+    with_ids = keys.join(dim_city.select("city_id", *CITY_KEY), CITY_KEY)
+    return (with_ids.join(fact.select("city_id", "observation_time"),
+                          ["city_id", "observation_time"], "left_semi")
             .select(*CITY_KEY, "observation_time").distinct()
             .withColumn("_loaded", F.lit(1)))
 
@@ -122,8 +131,10 @@ def staging_fact_reconciliation(staging: DataFrame, dim_city: DataFrame,
         *CITY_KEY, "observation_time",
         utc_date(F.col("ingestion_timestamp")).alias("ingestion_date"))
     known = dim_city.select(*CITY_KEY).distinct().withColumn("_known", F.lit(1))
+    keys = rows.select(*CITY_KEY, "observation_time").distinct()
     flagged = (rows.join(known, CITY_KEY, "left")
-               .join(_loaded_keys(dim_city, fact), [*CITY_KEY, "observation_time"], "left"))
+               .join(_loaded_keys(keys, dim_city, fact), [*CITY_KEY, "observation_time"],
+                     "left"))
     out = flagged.groupBy("ingestion_date").agg(
         F.count(F.lit(1)).alias("staged"),
         F.count("_loaded").alias("loaded"),
