@@ -49,16 +49,19 @@ def fetch_payloads(roster: DataFrame, fetch: Callable[[str], tuple], run_hour: d
                     error = f"HTTP {status}"
                 out.append({"requested_city": city, "http_status": status,
                             "fetch_error": error, "body": body,
-                            "landed_at": datetime.now(timezone.utc),
-                            "source_file": archive_file_name(city, hour)})
+                            "landed_at": datetime.now(timezone.utc)})
             yield pd.DataFrame(out, columns=["requested_city", "http_status", "fetch_error",
-                                             "body", "landed_at", "source_file"])
+                                             "body", "landed_at"])
 
+    # ``poll`` refers to nothing of this package, so executors need not import it.
     fetched = cities.mapInPandas(
         poll, "requested_city string, http_status int, fetch_error string, body string, "
-              "landed_at timestamp, source_file string")
+              "landed_at timestamp")
+    source_file = F.format_string("weather_%s_%s.json", F.col("requested_city"),
+                                  F.lit(f"{hour:%Y%m%d_%H}"))
     return fetched.select(
         F.xxhash64("requested_city", F.lit(hour.isoformat())).alias("payload_id"),
-        "requested_city", F.lit(hour).alias("run_hour"), "landed_at", "source_file",
+        "requested_city", F.lit(hour).alias("run_hour"), "landed_at",
+        source_file.alias("source_file"),
         F.lit("indented").alias("layout"), "http_status", "fetch_error", "body"
     ).select(*WEATHER_PAYLOADS.names)
