@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import WEATHER_PAYLOADS
 
-# Request URL of the current-weather endpoint, metric units.
-REQUEST_URL = "https://api.openweathermap.org/data/2.5/weather?q={city}&appid={key}&units=metric"
+# Request URL of the current-weather endpoint (metric units): city, then API key.
+REQUEST_URL = "https://api.openweathermap.org/data/2.5/weather?q=%s&appid=%s&units=metric"
 
 
-def archive_file_name(city: str, run_hour: datetime) -> str:
-    """weather_{city}_{yyyyMMdd}_{HH}.json"""
-    return f"weather_{city}_{run_hour:%Y%m%d}_{run_hour:%H}.json"
+def request_urls(roster: DataFrame, api_key_column: str = "api_key") -> DataFrame:
+    """(city, request_url) for every distinct roster city; the city is
+    percent-encoded and the key is read from ``api_key_column`` so it never
+    appears in code or plans as a literal."""
+    return (roster.select("city", api_key_column).distinct()
+            .select("city", F.format_string(REQUEST_URL, F.url_encode("city"),
+                                            F.col(api_key_column)).alias("request_url")))
 
 
 def fetch_payloads(roster: DataFrame, fetch: Callable[[str], tuple], run_hour: datetime,

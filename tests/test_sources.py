@@ -60,3 +60,12 @@ def test_indented_files_are_read_whole(spark, scratch):
     assert json.loads(rows[0]["body"]) == doc
     parsed = PL.payload_parse(spark.createDataFrame([tuple(r) for r in rows], WEATHER_PAYLOADS))
     assert parsed.first()["is_json"]
+
+
+def test_request_urls_encode_the_city(spark):
+    # The key is a made-up placeholder for the test.
+    roster = spark.createDataFrame([("São Paulo", "k-123"), ("Iseyøy", "k-123")],
+                                   "city string, api_key string")
+    got = {r["city"]: r["request_url"] for r in FE.request_urls(roster).collect()}
+    assert got["São Paulo"].endswith("?q=S%C3%A3o+Paulo&appid=k-123&units=metric")
+    assert "q=Isey%C3%B8y&" in got["Iseyøy"]
