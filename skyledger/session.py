@@ -28,10 +28,20 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Startup settings: the web UI stays off, and checkpoint files of lineage cuts
+# are removed once nothing refers to them.
+STARTUP_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "skyledger", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings and the web UI off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in STARTUP_CONF.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in {**JOB_SQL_CONF, **(conf or {})}.items():
