@@ -35,7 +35,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def _listing(path: str):
+    """Names directly below ``path`` (None when it does not exist), or raise
+    when pyarrow cannot open the filesystem."""
+    import pyarrow.fs as pafs
+
+    fs, base = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    info = fs.get_file_info(base)
+    if info.type == pafs.FileType.NotFound:
+        return None
+    if info.type == pafs.FileType.File:
+        return []
+    return [i.base_name for i in fs.get_file_info(pafs.FileSelector(base))]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """A table (file or folder) is at ``path``: a cheap filesystem check where
+    pyarrow can open the filesystem, else a Spark schema read."""
+    try:
+        return _listing(path) is not None
+    except Exception:
+        pass
     try:
         spark.read.parquet(path).schema
         return True
@@ -114,10 +134,17 @@ class Warehouse:
             return False
         if name not in self._layout:
             try:
-                cols = self.spark.read.parquet(self.path(name)).columns
-            except AnalysisException:
-                return False
-            self._layout[name] = DATE_PARTITION_COLUMN in cols
+                names = _listing(self.path(name))
+                if names is None:
+                    return False
+                self._layout[name] = any(n.startswith(f"{DATE_PARTITION_COLUMN}=")
+                                         for n in names)
+            except Exception:
+                try:
+                    cols = self.spark.read.parquet(self.path(name)).columns
+                except AnalysisException:
+                    return False
+                self._layout[name] = DATE_PARTITION_COLUMN in cols
         return self._layout[name]
 
     def read(self, name: str, dates=None) -> DataFrame:
