@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.schemas import WEATHER_PAYLOADS
+from skyledger.session import configure_session
 from skyledger.sources.tables import append_table, read_table, spread, table_exists
 
 BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()),
@@ -50,7 +51,10 @@ def ingest_batch_writer(root: str, refresh: bool = True):
     log_path = f"{root.rstrip('/')}/_ingest_batches.parquet"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # Streaming runs micro-batches on a session clone with adaptive
+        # execution off; the batch work here is ordinary batch work, so the
+        # job settings (adaptive execution included) are applied again.
+        spark = configure_session(batch.sparkSession)
         states = _log_state(spark, log_path, batch_id)
         if "committed" in states:
             return

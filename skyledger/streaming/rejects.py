@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.payloads import classify_payloads, keep_where
+from skyledger.session import configure_session
 from skyledger.streaming.ingest import payload_stream
 
 
@@ -30,9 +31,17 @@ def reject_counts(payloads: DataFrame) -> DataFrame:
 
 def start_reject_monitor(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep the table at ``out_path`` equal to the reject counts of all landed payloads."""
-    counts = reject_counts(payload_stream(spark, landing_dir, max_files_per_trigger))
+                         available_now: bool = True, state_partitions: int = 4) -> StreamingQuery:
+    """Keep the table at ``out_path`` equal to the reject counts of all landed payloads.
+
+    The aggregation keeps one state entry per reason, and every task reduces
+    its rows before the shuffle, so a few state partitions suffice at any
+    input size.  They are set on a child session (same cluster, own SQL
+    settings); the checkpoint keeps that number across restarts.
+    """
+    session = configure_session(spark.newSession())
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    counts = reject_counts(payload_stream(session, landing_dir, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(out_path)
