@@ -5,8 +5,9 @@ read as a stream.  Each micro-batch runs the hourly ingestion (archive,
 quarantine, staging merge, optional warehouse refresh) through
 ``foreachBatch``.  Progress is checkpointed by Spark; a small log table of
 batch ids makes replays harmless: a batch logged as committed is skipped,
-and a batch that started but never committed is re-applied with stored
-NULL-key rows subtracted, so they are not inserted twice.  No watermark is
+and a batch that started but never committed is re-applied; stored NULL-key
+rows identical to incoming ones are subtracted, so they are not inserted
+twice.  No watermark is
 used: observations of any age are accepted.
 """
 
@@ -58,9 +59,8 @@ def ingest_batch_writer(root: str, refresh: bool = True):
         states = _log_state(spark, log_path, batch_id)
         if "committed" in states:
             return
-        replay = "started" in states
         _log(spark, log_path, batch_id, "started")
-        ingest_payloads(spark, spread(batch), root, refresh=refresh, skip_stored_unkeyed=replay)
+        ingest_payloads(spark, spread(batch), root, refresh=refresh, skip_stored_unkeyed=True)
         _log(spark, log_path, batch_id, "committed")
 
     return write

@@ -213,3 +213,18 @@ def test_incremental_marts_equal_full_rebuild(spark, scratch):
         got = wh.read(name)
         assert normalise([tuple(r) for r in got.collect()]) == normalise(
             [tuple(r) for r in want.select(*got.columns).collect()]), name
+
+
+def test_hourly_ingest_twice_changes_nothing(spark, scratch):
+    from skyledger.plans.ingest import ingest_payloads
+    names = ["current_weather", "dim_city", "dim_weather_condition",
+             "fact_weather_observation", "bridge_observation_weather"]
+    folder = data_dir("odd")
+    wh = bootstrap_warehouse(spark, folder, scratch, names)
+    payloads = spark.read.schema(WEATHER_PAYLOADS).parquet(f"{folder}/weather_payloads.parquet")
+    ingest_payloads(spark, payloads, scratch, refresh=False)
+    once = Counter(normalise([tuple(r) for r in wh.read("current_weather").collect()]))
+    result = ingest_payloads(spark, payloads, scratch, refresh=False)
+    twice = Counter(normalise([tuple(r) for r in wh.read("current_weather").collect()]))
+    assert once == twice
+    assert result.inserted == 0
