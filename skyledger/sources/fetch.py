@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import WEATHER_PAYLOADS
 
-# Request URL of the current-weather endpoint (metric units): city, then API key.
-REQUEST_URL = "https://api.openweathermap.org/data/2.5/weather?q=%s&appid=%s&units=metric"
+def request_urls(roster: DataFrame, url_template: str,
+                 api_key_column: str = "api_key") -> DataFrame:
+    """(city, request_url) for every distinct roster city.
 
-
-def request_urls(roster: DataFrame, api_key_column: str = "api_key") -> DataFrame:
-    """(city, request_url) for every distinct roster city; the city is
-    percent-encoded and the key is read from ``api_key_column`` so it never
-    appears in code or plans as a literal."""
+    ``url_template`` is a printf-style URL with two ``%s``: the city
+    (percent-encoded here) and the API key, read from ``api_key_column`` so the
+    key never appears in code or plans as a literal.
+    """
     return (roster.select("city", api_key_column).distinct()
-            .select("city", F.format_string(REQUEST_URL, F.url_encode("city"),
+            .select("city", F.format_string(url_template, F.url_encode("city"),
                                             F.col(api_key_column)).alias("request_url")))
 
 

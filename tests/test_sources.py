@@ -66,6 +66,8 @@ def test_request_urls_encode_the_city(spark):
     # The key is a made-up placeholder for the test.
     roster = spark.createDataFrame([("São Paulo", "k-123"), ("Iseyøy", "k-123")],
                                    "city string, api_key string")
-    got = {r["city"]: r["request_url"] for r in FE.request_urls(roster).collect()}
+    # A made-up endpoint for the test.
+    template = "https://weather.example/current?q=%s&appid=%s&units=metric"
+    got = {r["city"]: r["request_url"] for r in FE.request_urls(roster, template).collect()}
     assert got["São Paulo"].endswith("?q=S%C3%A3o+Paulo&appid=k-123&units=metric")
     assert "q=Isey%C3%B8y&" in got["Iseyøy"]
