@@ -55,38 +55,49 @@ def _daily(wh: Warehouse) -> DataFrame:
 # Marts over the observation fact.
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and UTC day: mean/min/max temperature, mean pressure, humidity, wind, cloud and
+    visibility, observation count (untimed rows form a NULL-date day)."""
     return _daily(open_warehouse(spark, root))
 
 
 def rolling_7day(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-row means of daily temperature, humidity and pressure per city (rows, not
+    calendar days)."""
     return marts.rolling_7day(_daily(open_warehouse(spark, root)))
 
 
 def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Previous row's daily mean and an INCREASING / DECREASING / STABLE label per city and day."""
     return marts.temperature_trend(_daily(open_warehouse(spark, root)))
 
 
 def temperature_delta(spark: SparkSession, root: str) -> DataFrame:
+    """True day-over-day difference of the daily mean."""
     return marts.temperature_delta(_daily(open_warehouse(spark, root)))
 
 
 def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean minus the seven-row rolling mean."""
     return marts.temperature_anomaly(_daily(open_warehouse(spark, root)))
 
 
 def trend_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive warming and cooling days per city."""
     return marts.trend_streaks(_daily(open_warehouse(spark, root)))
 
 
 def observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of calendar days without observations between two observed days."""
     return marts.observation_gaps(open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def hottest_city_days_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten warmest city-days (distributed top-k)."""
     return marts.hottest_city_days(_daily(open_warehouse(spark, root)), 10)
 
 
 def dashboard_table(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per city and day: names, daily figures, rolling mean, trend label."""
     wh = open_warehouse(spark, root)
     return marts.dashboard(_daily(wh), wh.read("dim_city"))
 
@@ -94,82 +105,98 @@ def dashboard_table(spark: SparkSession, root: str) -> DataFrame:
 # Analyses.
 
 def historical_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares slope of daily mean temperature per city, degrees per day."""
     return analytics.historical_trend(_daily(open_warehouse(spark, root)))
 
 
 def monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly temperature per city over single observations."""
     return analytics.monthly_temperature(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def rain_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of observations with rain, drizzle or thunderstorm per city and month."""
     wh = open_warehouse(spark, root)
     return analytics.rain_frequency(wh.read("fact_weather_observation"),
                                     wh.read("bridge_observation_weather"), _conditions(wh))
 
 
 def city_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: means, extremes, counts and a dense warmth rank."""
     wh = open_warehouse(spark, root)
     return analytics.city_comparison(wh.read("fact_weather_observation"), wh.read("dim_city"))
 
 
 def monthly_city_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of cities by monthly mean temperature within each month."""
     return analytics.monthly_city_ranking(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def country_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day: mean temperature, reporting cities, observations."""
     wh = open_warehouse(spark, root)
     return analytics.country_daily_summary(wh.read("fact_weather_observation"),
                                            wh.read("dim_city"))
 
 
 def daily_condition_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: observations under each condition group."""
     wh = open_warehouse(spark, root)
     return analytics.daily_condition_mix(wh.read("fact_weather_observation"),
                                          wh.read("bridge_observation_weather"), _conditions(wh))
 
 
 def daily_hour_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: distinct UTC hours polled."""
     return analytics.daily_hour_coverage(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def approx_city_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile per city and month (mergeable sketch)."""
     return analytics.approx_city_temperature_percentiles(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def approx_distinct_cities_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate reporting cities (HyperLogLog++) and exact observations per day."""
     return analytics.approx_distinct_cities_per_day(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def wind_direction_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, month and compass sector: observations and mean wind speed."""
     return analytics.wind_direction_mix(
         open_warehouse(spark, root).read("fact_weather_observation"))
 
 
 def monthly_diurnal_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and month: mean daily temperature range."""
     return analytics.monthly_diurnal_range(_daily(open_warehouse(spark, root)))
 
 
 # Audits.
 
 def latest_observation_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Most recent staged observation of every city."""
     return quality.latest_observation_per_city(open_warehouse(spark, root).read("current_weather"))
 
 
 def dim_city_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Natural keys held by more than one city id."""
     return quality.dim_city_duplicates(open_warehouse(spark, root).read("dim_city"))
 
 
 def condition_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Condition ids with more than one (main, description, icon) across dimension and staging."""
     wh = open_warehouse(spark, root)
     return quality.condition_variants(wh.read("dim_weather_condition"), wh.read("current_weather"))
 
 
 def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Fact and bridge rows whose references are missing."""
     wh = open_warehouse(spark, root)
     return quality.referential_integrity(
         wh.read("fact_weather_observation"), wh.read("dim_city"),
@@ -177,27 +204,32 @@ def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bridge_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation-condition pair once, with its copy count."""
     return quality.bridge_deduplicated(
         open_warehouse(spark, root).read("bridge_observation_weather"))
 
 
 def pending_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Staged observations that differ from the already loaded fact row."""
     wh = open_warehouse(spark, root)
     return quality.pending_corrections(wh.read("current_weather"), wh.read("dim_city"),
                                        wh.read("fact_weather_observation"))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows ingested on a later UTC day than observed."""
     return quality.late_arrivals(open_warehouse(spark, root).read("current_weather"))
 
 
 def staging_fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingestion day: staged, loaded, lacking a city, pending."""
     wh = open_warehouse(spark, root)
     return quality.staging_fact_reconciliation(wh.read("current_weather"), wh.read("dim_city"),
                                                wh.read("fact_weather_observation"))
 
 
 def unloadable_staging_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows that can never reach the fact, with the reason."""
     wh = open_warehouse(spark, root)
     return quality.unloadable_staging_rows(wh.read("current_weather"), wh.read("dim_city"))
 
@@ -205,24 +237,29 @@ def unloadable_staging_rows(spark: SparkSession, root: str) -> DataFrame:
 # Staging-to-warehouse steps for one processing day.
 
 def ingested_on_day(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """Staging rows ingested on the day."""
     wh = open_warehouse(spark, root)
     return warehouse.ingested_on(wh.read("current_weather"), _day(wh, day))
 
 
 def city_candidates(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """Distinct city versions staged on the day."""
     wh = open_warehouse(spark, root)
     return warehouse.city_candidates(wh.read("current_weather"), _day(wh, day))
 
 
 def condition_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct condition variants over all staged rows."""
     return warehouse.condition_candidates(open_warehouse(spark, root).read("current_weather"))
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Deterministic city and observation keys."""
     return warehouse.surrogate_keys(open_warehouse(spark, root).read("current_weather"))
 
 
 def city_lookup(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """The day's staged rows with their city ids."""
     wh = open_warehouse(spark, root)
     return warehouse.city_lookup(wh.read("current_weather"), wh.read("dim_city"),
                                  _day(wh, day)).select(
@@ -237,6 +274,7 @@ def merge_dim_city(spark: SparkSession, root: str, day: date | None = None) -> D
 
 
 def dim_city_changes(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """City rows whose coordinates or time zone the merge overwrites."""
     wh = open_warehouse(spark, root)
     dim = wh.read("dim_city")
     merged = warehouse.merge_dim_city(dim, wh.read("current_weather"), _day(wh, day))
@@ -244,6 +282,7 @@ def dim_city_changes(spark: SparkSession, root: str, day: date | None = None) ->
 
 
 def merge_dim_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Insert-only merge of new condition ids."""
     wh = open_warehouse(spark, root)
     return warehouse.merge_dim_condition(wh.read("dim_weather_condition"),
                                          wh.read("current_weather"))
@@ -287,29 +326,35 @@ def _payloads(wh: Warehouse) -> DataFrame:
 
 
 def payload_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Is each body exactly one JSON object, and how many top-level keys."""
     return payload_ops.payload_parse(_payloads(open_warehouse(spark, root)))
 
 
 def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Loadable responses as typed staging rows."""
     return payload_ops.flatten_payloads(_payloads(open_warehouse(spark, root)))
 
 
 def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Unloadable responses with the first failing reason."""
     return payload_ops.rejected_payloads(_payloads(open_warehouse(spark, root)))
 
 
 def merge_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted and updated row counts of that merge."""
     wh = open_warehouse(spark, root)
     return staging.merge_counts(wh.read("current_weather"),
                                 payload_ops.flatten_payloads(_payloads(wh)))
 
 
 def ingest_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run hour: polls, fetch failures, rejects, loads, defaulted loads."""
     return reports.ingest_run_report(
         payload_ops.classify_payloads(_payloads(open_warehouse(spark, root))))
 
 
 def roster_name_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Which (name, country) the service returned for each roster entry."""
     wh = open_warehouse(spark, root)
     classified = payload_ops.classify_payloads(_payloads(wh))
     loaded = payload_ops.keep_where(classified, F.col("reject_reason").isNull(),
@@ -318,10 +363,12 @@ def roster_name_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-identical deliveries of one landed file."""
     return reports.duplicate_deliveries(_payloads(open_warehouse(spark, root)))
 
 
 def stale_roster_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Roster cities without a load in the last 24 polled hours."""
     wh = open_warehouse(spark, root)
     return reports.stale_roster_cities(wh.read("city_roster"),
                                        payload_ops.classify_payloads(_payloads(wh)))
