@@ -68,25 +68,25 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 8, epochs: int
     softmax, bias, seen = rng.normal(0, 0.3, dimensions), -1.0, np.full(BUCKETS, 1e-8)
     if len(set(labels.tolist())) < 2:
         return np.zeros(BUCKETS), float(labels.sum() * 2 - 1) if len(labels) else 0.0
-    known, rows, spans, owner, total = alphanumeric_table(), [], [], [], 0
+    known, rows, size, owner = alphanumeric_table(), [], [], []
     for i, text in enumerate(texts):
         r, s = subwords(text, known)
         if len(r):
-            order = np.argsort(s, kind="stable")
-            names, s = np.unique(s[order], return_inverse=True)
-            rows.append(r[order])
-            spans.append((s + total).astype(np.int32))
-            owner.append(np.full(len(names), i))
-            total += len(names)
+            rows.append(r[np.argsort(s, kind="stable")])
+            size.append(np.unique(s, return_counts=True)[1])
+            owner.append(np.full(len(size[-1]), i))
     if not rows:
         return np.zeros(BUCKETS), 0.0
-    rows, spans, owner = map(np.concatenate, (rows, spans, owner))
-    size = np.bincount(spans)
+    rows, size, owner = map(np.concatenate, (rows, size, owner))
     start = np.concatenate([[0], np.cumsum(size)])
     first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
     for epoch in range(epochs):
-        logits = np.bincount(spans, weights=(table @ softmax).astype(np.float32)[rows]) / size
-        worst = np.lexsort((-logits, owner))[first] if epoch else np.arange(0, total, 7)
+        weights = (table @ softmax).astype(np.float32)
+        logits = np.concatenate([  # in blocks, which bounds the memory
+            np.add.reduceat(weights[rows[start[i]:start[min(i + 8192, len(size))]]],
+                            start[i:min(i + 8192, len(size))] - start[i])
+            for i in range(0, len(size), 8192)]) / size
+        worst = np.lexsort((-logits, owner))[first] if epoch else np.arange(0, len(size), 7)
         for batch in np.array_split(rng.permutation(worst), 12):
             if not len(batch):
                 continue
