@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
                           {"spark.checkpoint.dir": args.checkpoint_dir})
     job = getattr(jobs, args.job)
     kwargs = {"day": args.day} if args.day and "day" in inspect.signature(job).parameters else {}
+    if "in_place" in inspect.signature(job).parameters:
+        kwargs["in_place"] = True
     result = job(spark, args.warehouse, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

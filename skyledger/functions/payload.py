@@ -40,16 +40,24 @@ def decode(body: Column) -> Column:
     """Strict decode of one document wrapped in a one-element array.
 
     NULL for malformed text, repeated keys in any object, and NaN or Infinity
-    literals.  Wrapping in ``[...]`` makes a second top-level value after a
-    comma show up as a second array element instead of being ignored.
+    literals.  The document is wrapped with a seal (see ``sealed``).
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.try_parse_json(sealed(body))
+
+
+def sealed(body: Column) -> Column:
+    """A JSON array of the document and its MD5 sum.
+
+    Parsers may ignore text after a complete value; only if the sum comes back
+    as the second element was the whole body read as one value.
+    """
+    return F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]'))
 
 
 def is_single_object(body: Column, wrapped: Column) -> Column:
     """The body is exactly one JSON object (given ``wrapped = decode(body)``)."""
     return (body.isNotNull() & wrapped.isNotNull() & object_shaped(body)
-            & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+            & (F.coalesce(F.try_variant_get(wrapped, "$[1]", "string"), F.lit("")) == F.md5(body)))
 
 
 def response_fields(wrapped: Column) -> Column:

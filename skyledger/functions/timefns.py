@@ -39,18 +39,21 @@ def day_start(day: date) -> datetime:
 def on_utc_days(ts: Column, days) -> Column:
     """Predicate: the instant falls on one of ``days`` (UTC).
 
-    Written as timestamp ranges so Parquet statistics can skip row groups.
-    ``days=None`` accepts every row.
+    The range from the first to the last day lets Parquet statistics skip row
+    groups; any number of days adds one set lookup.  ``days=None`` accepts
+    every row.
     """
     if days is None:
         return F.lit(True)
     if isinstance(days, date):
         days = [days]
-    cond = F.lit(False)
-    for d in sorted(set(days)):
-        start = day_start(d)
-        cond = cond | ((ts >= F.lit(start)) & (ts < F.lit(start + timedelta(days=1))))
-    return cond
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    within = (ts >= F.lit(day_start(days[0]))) & (ts < F.lit(day_start(days[-1]) + timedelta(days=1)))
+    if (days[-1] - days[0]).days == len(days) - 1:
+        return within
+    return within & utc_date(ts).isin(days)
 
 
 def epoch_in_range(seconds: Column) -> Column:

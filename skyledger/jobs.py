@@ -22,7 +22,7 @@ from skyledger.plans import refresh as refresh_plan
 from skyledger.session import configure_session, work_path
 from skyledger.sources import archive as archive_src
 from skyledger.sources import snapshot as snapshot_src
-from skyledger.sources.tables import Warehouse, bootstrap_warehouse, spread
+from skyledger.sources.tables import Warehouse, bootstrap_warehouse, materialize, spread
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -266,11 +266,15 @@ def city_lookup(spark: SparkSession, root: str, day: date | None = None) -> Data
         "city_id", "city_name", "country", "observation_time", "ingestion_timestamp")
 
 
-def merge_dim_city(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """The merged city dimension (computed, not written; see plans.refresh)."""
-    wh = open_warehouse(spark, root)
-    return warehouse.merge_dim_city(wh.read("dim_city"), wh.read("current_weather"),
-                                    _day(wh, day))
+def merge_dim_city(spark: SparkSession, root: str, day: date | None = None,
+                   in_place: bool = False) -> DataFrame:
+    """Merge the day's staged cities into the city dimension, write it, and read it back."""
+    src = open_warehouse(spark, root)
+    merged = materialize(warehouse.merge_dim_city(src.read("dim_city"), src.read("current_weather"),
+                                                  _day(src, day)))
+    out = _work_warehouse(spark, root, "merge_dim_city", [], in_place)
+    out.replace("dim_city", merged)
+    return out.read("dim_city")
 
 
 def dim_city_changes(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
@@ -281,11 +285,13 @@ def dim_city_changes(spark: SparkSession, root: str, day: date | None = None) ->
     return warehouse.dim_city_changes(dim, merged)
 
 
-def merge_dim_condition(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-only merge of new condition ids."""
-    wh = open_warehouse(spark, root)
-    return warehouse.merge_dim_condition(wh.read("dim_weather_condition"),
-                                         wh.read("current_weather"))
+def merge_dim_condition(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Append new condition ids to the condition dimension and read it back."""
+    out = _work_warehouse(spark, root, "merge_dim_condition", ["dim_weather_condition"], in_place)
+    staged = open_warehouse(spark, root).read("current_weather")
+    out.append("dim_weather_condition", materialize(
+        warehouse.new_conditions(out.read("dim_weather_condition"), staged)))
+    return out.read("dim_weather_condition")
 
 
 def _fact_for_day(wh: Warehouse, the_day: date) -> DataFrame:
@@ -297,21 +303,29 @@ def _fact_for_day(wh: Warehouse, the_day: date) -> DataFrame:
     return wh.read("fact_weather_observation", dates)
 
 
-def fact_load(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """Rows the insert-only fact load adds for the day (computed, not written)."""
-    wh = open_warehouse(spark, root)
-    the_day = _day(wh, day)
-    return warehouse.new_facts(_fact_for_day(wh, the_day), wh.read("current_weather"),
-                               wh.read("dim_city"), the_day)
+def fact_load(spark: SparkSession, root: str, day: date | None = None,
+              in_place: bool = False) -> DataFrame:
+    """Append the day's new observations to the fact; returns them."""
+    src = open_warehouse(spark, root)
+    the_day = _day(src, day)
+    added = materialize(warehouse.new_facts(
+        _fact_for_day(src, the_day), src.read("current_weather"), src.read("dim_city"), the_day))
+    out = _work_warehouse(spark, root, "fact_load", ["fact_weather_observation"], in_place)
+    out.append_dates("fact_weather_observation", added)
+    return added
 
 
-def bridge_load(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """Bridge pairs the day adds (computed, not written)."""
-    wh = open_warehouse(spark, root)
-    the_day = _day(wh, day)
-    return warehouse.new_bridge_pairs(
-        wh.read("bridge_observation_weather"), wh.read("current_weather"), wh.read("dim_city"),
-        _fact_for_day(wh, the_day), the_day)
+def bridge_load(spark: SparkSession, root: str, day: date | None = None,
+                in_place: bool = False) -> DataFrame:
+    """Append the day's new observation-condition pairs to the bridge; returns them."""
+    src = open_warehouse(spark, root)
+    the_day = _day(src, day)
+    added = materialize(warehouse.new_bridge_pairs(
+        src.read("bridge_observation_weather"), src.read("current_weather"), src.read("dim_city"),
+        _fact_for_day(src, the_day), the_day))
+    out = _work_warehouse(spark, root, "bridge_load", ["bridge_observation_weather"], in_place)
+    out.append("bridge_observation_weather", added)
+    return added
 
 
 # Landed payloads.
@@ -374,42 +388,46 @@ def stale_roster_cities(spark: SparkSession, root: str) -> DataFrame:
                                        payload_ops.classify_payloads(_payloads(wh)))
 
 
-# Jobs that write.  Each writes into a fresh warehouse folder below the
-# session's checkpoint folder, loaded first from the tables at ``root``, and
-# returns what it wrote, read back.
+# Jobs that write.  With ``in_place`` they update the tables at ``root``; else they
+# leave those alone and work on a copy below the session's checkpoint folder.
+# Each returns what it wrote, read back.
 
-def _work_warehouse(spark: SparkSession, root: str, name: str, tables: list[str]) -> Warehouse:
+def _work_warehouse(spark: SparkSession, root: str, name: str, tables: list[str],
+                    in_place: bool = False) -> Warehouse:
     configure_session(spark)
+    if in_place:
+        return Warehouse(spark, root)
     return bootstrap_warehouse(spark, root, work_path(spark, name), tables)
 
 
-def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
+def staging_upsert(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Merge the loadable payloads into staging, write it, and read it back."""
     src = open_warehouse(spark, root)
-    out = _work_warehouse(spark, root, "staging_upsert", ["current_weather"])
+    out = _work_warehouse(spark, root, "staging_upsert", ["current_weather"], in_place)
     ingest_plan.merge_into_staging(out, payload_ops.flatten_payloads(_payloads(src)))
     return out.read("current_weather")
 
 
-def hourly_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
+def hourly_weather_ingest(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Whole ingestion (archive, quarantine, staging merge, refresh); returns staging."""
     src = open_warehouse(spark, root)
-    out = _work_warehouse(spark, root, "hourly_ingest", WAREHOUSE_TABLES)
+    out = _work_warehouse(spark, root, "hourly_ingest", WAREHOUSE_TABLES, in_place)
     ingest_plan.ingest_payloads(spark, _payloads(src), out.root, refresh=True)
     return out.read("current_weather")
 
 
-def warehouse_refresh(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, root: str, day: date | None = None,
+                      in_place: bool = False) -> DataFrame:
     """Refresh for one ingestion day; returns the row count of each written table."""
     src = open_warehouse(spark, root)
     the_day = _day(src, day)
-    out = _work_warehouse(spark, root, "warehouse_refresh", WAREHOUSE_TABLES)
+    out = _work_warehouse(spark, root, "warehouse_refresh", WAREHOUSE_TABLES, in_place)
     return refresh_plan.refresh_warehouse(spark, out.root, the_day)
 
 
-def full_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+def full_history_backfill(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Refresh over every staged row whatever its ingestion day; returns row counts."""
-    out = _work_warehouse(spark, root, "backfill", WAREHOUSE_TABLES)
+    out = _work_warehouse(spark, root, "backfill", WAREHOUSE_TABLES, in_place)
     return refresh_plan.refresh_warehouse(spark, out.root, None)
 
 

@@ -158,8 +158,11 @@ def archivable(payloads: DataFrame) -> DataFrame:
     The archive is written before validation, so it is lenient: repeated keys
     (last wins) and NaN literals pass; truncated text does not.
     """
-    sys_text = F.from_json(F.col("body"), "sys string").getField("sys")
+    strict = {"allowSingleQuotes": "false"}
+    sys_text = F.from_json(F.col("body"), "sys string", strict).getField("sys")
+    parts = F.from_json(P.sealed(F.col("body")), "array<string>", strict)
+    whole = (F.size(parts) == 2) & (F.get(parts, 1) == F.md5("body"))
     country_present = F.coalesce(F.array_contains(F.json_object_keys(sys_text), "country"),
                                  F.lit(False))
     return payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull()
-                          & P.object_shaped(F.col("body")) & country_present)
+                          & P.object_shaped(F.col("body")) & whole & country_present)

@@ -27,9 +27,10 @@ def dense_rank_desc(df: DataFrame, value_col: str, partition_cols: list[str] | N
     """Add ``rank_col``: dense rank of ``value_col`` descending within ``partition_cols``.
 
     Equal values share a rank; NULL values get a NULL rank.  Partition keys
-    compare NULL-safely.  The numbered distinct values are checkpointed so that
-    both of their uses below see the same slices.
+    compare NULL-safely.  The input is computed once: means of doubles may
+    differ in the last bit between two runs, and would then find no rank.
     """
+    df = materialize(df)
     keys = list(partition_cols or [])
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value_col).desc()]
     distinct_values = (df.where(F.col(value_col).isNotNull())

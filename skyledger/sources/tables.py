@@ -6,10 +6,11 @@ A warehouse is a folder holding one Parquet table per name, at
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from skyledger.functions.timefns import on_utc_days, utc_date
 from skyledger.schemas import TABLES
@@ -35,43 +36,59 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _listing(path: str):
-    """Names directly below ``path`` (None when it does not exist), or raise
-    when pyarrow cannot open the filesystem."""
-    import pyarrow.fs as pafs
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop's filesystem for ``path`` (the cluster's default one without a
+    scheme) and the path in its form."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), where
+
 
-    fs, base = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    info = fs.get_file_info(base)
-    if info.type == pafs.FileType.NotFound:
+def _listing(spark: SparkSession, path: str) -> list[str] | None:
+    """Names directly below ``path``: none for a file, None when nothing is there."""
+    fs, where = _filesystem(spark, path)
+    if not fs.exists(where):
         return None
-    if info.type == pafs.FileType.File:
+    if fs.getFileStatus(where).isFile():
         return []
-    return [i.base_name for i in fs.get_file_info(pafs.FileSelector(base))]
+    return [status.getPath().getName() for status in fs.listStatus(where)]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A table (file or folder) is at ``path``: a cheap filesystem check where
-    pyarrow can open the filesystem, else a Spark schema read."""
-    try:
-        return _listing(path) is not None
-    except Exception:
-        pass
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """A table (file or folder) is at ``path``."""
+    return _listing(spark, path) is not None
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` when none exists; True if created."""
     if table_exists(spark, path):
+        as_folder(spark, path)
         return False
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return True
 
 
+def _move(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = _filesystem(spark, old)
+    if not fs.rename(source, _filesystem(spark, new)[1]):
+        raise OSError(f"could not move {old} to {new}")
+
+
+def as_folder(spark: SparkSession, path: str) -> None:
+    """Turn a table that is a single file into a folder with that file, so it can grow.
+
+    Frames that already read the file must be read anew.
+    """
+    fs, where = _filesystem(spark, path)
+    if fs.exists(where) and fs.getFileStatus(where).isFile():
+        aside = f"{path}.{uuid.uuid4().hex}"
+        _move(spark, path, aside)
+        fs.mkdirs(where)
+        _move(spark, aside, f"{path}/part-first.parquet")
+        spark.catalog.refreshByPath(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
+    as_folder(df.sparkSession, path)
     df.write.mode("append").parquet(path)
 
 
@@ -85,7 +102,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     writer_df = df
     if partition_by:
-        writer_df = writer_df.repartition(*partition_by)
+        writer_df = writer_df.hint("rebalance", *partition_by)
         if sort_within:
             writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
     writer = writer_df.write.mode("overwrite")
@@ -97,7 +114,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          sort_within: list[str] | None = None) -> None:
     """Rewrite only the partitions present in ``df``; others stay untouched."""
-    out = df.repartition(*partition_by)
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -133,18 +150,10 @@ class Warehouse:
         if name not in DATE_PARTITIONED:
             return False
         if name not in self._layout:
-            try:
-                names = _listing(self.path(name))
-                if names is None:
-                    return False
-                self._layout[name] = any(n.startswith(f"{DATE_PARTITION_COLUMN}=")
-                                         for n in names)
-            except Exception:
-                try:
-                    cols = self.spark.read.parquet(self.path(name)).columns
-                except AnalysisException:
-                    return False
-                self._layout[name] = DATE_PARTITION_COLUMN in cols
+            names = _listing(self.spark, self.path(name))
+            if names is None:
+                return False
+            self._layout[name] = any(n.startswith(f"{DATE_PARTITION_COLUMN}=") for n in names)
         return self._layout[name]
 
     def read(self, name: str, dates=None) -> DataFrame:
@@ -172,9 +181,33 @@ class Warehouse:
                 cond = cond | ts.isNull()
         return df.where(cond).select(*schema.names)
 
+    def make_dated(self, name: str) -> None:
+        """Give a flat table the date-partitioned layout, rows unchanged.
+
+        The rows are written to a new folder, which then takes the table's
+        place; the flat table stays beside it as ``{name}.flat-...``.  An empty
+        table has no partitions yet and stays as it is.
+        """
+        path = self.path(name)
+        if not table_exists(self.spark, path) or self.is_date_partitioned(name):
+            return
+        rows = read_table(self.spark, path, TABLES[name])
+        if rows.isEmpty():
+            return
+        mark = uuid.uuid4().hex
+        dated, flat = f"{self.root}/{name}.dated-{mark}", f"{self.root}/{name}.flat-{mark}"
+        day = utc_date(F.col(DATE_PARTITIONED[name]))
+        overwrite_partitions(rows.withColumn(DATE_PARTITION_COLUMN, day), dated,
+                             [DATE_PARTITION_COLUMN])
+        _move(self.spark, path, flat)
+        _move(self.spark, dated, path)
+        self.spark.catalog.refreshByPath(path)
+        self._layout[name] = True
+
     def write_dates(self, name: str, df: DataFrame) -> None:
         """Rewrite the observation-date partitions present in ``df`` (a frame
         that does not read them, e.g. a materialised one)."""
+        self.make_dated(name)
         ts = DATE_PARTITIONED[name]
         out = df.select(*TABLES[name].names).withColumn(DATE_PARTITION_COLUMN,
                                                         utc_date(F.col(ts)))
@@ -182,11 +215,12 @@ class Warehouse:
         self._layout[name] = True
 
     def append_dates(self, name: str, df: DataFrame) -> None:
-        """Append rows to a date-partitioned table."""
+        """Append rows to a table, by observation date."""
+        self.make_dated(name)
         ts = DATE_PARTITIONED[name]
         out = df.select(*TABLES[name].names).withColumn(DATE_PARTITION_COLUMN,
                                                         utc_date(F.col(ts)))
-        (out.repartition(DATE_PARTITION_COLUMN).write.mode("append")
+        (out.hint("rebalance", DATE_PARTITION_COLUMN).write.mode("append")
          .partitionBy(DATE_PARTITION_COLUMN).parquet(self.path(name)))
         self._layout[name] = True
 
@@ -194,10 +228,11 @@ class Warehouse:
         return table_exists(self.spark, self.path(name))
 
     def ensure(self, name: str) -> bool:
-        """Create the table empty if absent, in its partitioned layout if it has one."""
+        """Create the table empty if absent; one with a partitioned layout gets that layout."""
         if name not in DATE_PARTITIONED:
             return ensure_table(self.spark, self.path(name), TABLES[name])
         if table_exists(self.spark, self.path(name)):
+            self.make_dated(name)
             return False
         schema = T.StructType(TABLES[name].fields
                               + [T.StructField(DATE_PARTITION_COLUMN, T.DateType())])

@@ -3,28 +3,21 @@
 Landed payloads (Parquet files of landed responses, in landing order) are
 read as a stream.  Each micro-batch runs the hourly ingestion (archive,
 quarantine, staging merge, optional warehouse refresh) through
-``foreachBatch``.  Progress is checkpointed by Spark; a small log table of
-batch ids makes replays harmless: a batch logged as committed is skipped,
-and a batch that started but never committed is re-applied; stored NULL-key
-rows identical to incoming ones are subtracted, so they are not inserted
-twice.  No watermark is
+``foreachBatch``.  Progress is checkpointed by Spark.  Ingestion is repeatable,
+so a batch replayed after a failure changes nothing, and several streams may
+feed one warehouse in turn.  No watermark is
 used: observations of any age are accepted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.schemas import WEATHER_PAYLOADS
 from skyledger.session import configure_session
-from skyledger.sources.tables import append_table, read_table, spread, table_exists
-
-BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()),
-                          T.StructField("state", T.StringType())])
+from skyledger.sources.tables import spread
 
 
 def payload_stream(spark: SparkSession, landing_dir: str,
@@ -36,32 +29,14 @@ def payload_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def _log_state(spark: SparkSession, log_path: str, batch_id: int) -> set[str]:
-    if not table_exists(spark, log_path):
-        return set()
-    rows = read_table(spark, log_path, BATCH_LOG).where(F.col("batch_id") == batch_id)
-    return {r["state"] for r in rows.collect()}
-
-
-def _log(spark: SparkSession, log_path: str, batch_id: int, state: str) -> None:
-    append_table(spark.createDataFrame([(batch_id, state)], BATCH_LOG), log_path)
-
-
 def ingest_batch_writer(root: str, refresh: bool = True):
     """The ``foreachBatch`` function that ingests one micro-batch into ``root``."""
-    log_path = f"{root.rstrip('/')}/_ingest_batches.parquet"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         # Streaming runs micro-batches on a session clone with adaptive
         # execution off; the batch work here is ordinary batch work, so the
         # job settings (adaptive execution included) are applied again.
         spark = configure_session(batch.sparkSession)
-        states = _log_state(spark, log_path, batch_id)
-        if "committed" in states:
-            return
-        _log(spark, log_path, batch_id, "started")
         ingest_payloads(spark, spread(batch), root, refresh=refresh, skip_stored_unkeyed=True)
-        _log(spark, log_path, batch_id, "committed")
 
     return write
 

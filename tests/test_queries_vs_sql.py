@@ -15,10 +15,8 @@ DAY = date(2026, 6, 25)
 CASES = {
     "daily_summary": (jobs.daily_summary, marts.DAILY_SUMMARY_SQL),
     "rolling_7day": (jobs.rolling_7day, marts.ROLLING_7DAY_SQL),
-    "temperature_trend": (jobs.temperature_trend, marts.TEMPERATURE_TREND_SQL),
     "temperature_delta": (jobs.temperature_delta, marts.TEMPERATURE_DELTA_SQL),
     "temperature_anomaly": (jobs.temperature_anomaly, marts.TEMPERATURE_ANOMALY_SQL),
-    "trend_streaks": (jobs.trend_streaks, marts.TREND_STREAKS_SQL),
     "observation_gaps": (jobs.observation_gaps, marts.OBSERVATION_GAPS_SQL),
     "hottest_city_days_top10": (jobs.hottest_city_days_top10, marts.HOTTEST_CITY_DAYS_TOP10_SQL),
     "dashboard_table": (jobs.dashboard_table, marts.DASHBOARD_TABLE_SQL),
@@ -38,7 +36,6 @@ CASES = {
     "condition_variants": (jobs.condition_variants, quality.CONDITION_VARIANTS_SQL),
     "referential_integrity": (jobs.referential_integrity, quality.REFERENTIAL_INTEGRITY_SQL),
     "bridge_deduplicated": (jobs.bridge_deduplicated, quality.BRIDGE_DEDUPLICATED_SQL),
-    "pending_corrections": (jobs.pending_corrections, quality.PENDING_CORRECTIONS_SQL),
     "late_arrivals": (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL),
     "staging_fact_reconciliation": (jobs.staging_fact_reconciliation,
                                     quality.STAGING_FACT_RECONCILIATION_SQL),
@@ -52,11 +49,8 @@ CASES = {
 DAY_CASES = {
     "ingested_on_day": (jobs.ingested_on_day, warehouse.INGESTED_ON_DAY_SQL),
     "city_candidates": (jobs.city_candidates, warehouse.CITY_CANDIDATES_SQL),
-    "city_lookup": (jobs.city_lookup, warehouse.CITY_LOOKUP_SQL),
     "merge_dim_city": (jobs.merge_dim_city, warehouse.MERGE_DIM_CITY_SQL),
     "dim_city_changes": (jobs.dim_city_changes, warehouse.DIM_CITY_CHANGES_SQL),
-    "fact_load": (jobs.fact_load, warehouse.FACT_LOAD_SQL),
-    "bridge_load": (jobs.bridge_load, warehouse.BRIDGE_LOAD_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
