@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     the best counts.  One row per text and licence, with
     the best containment and the first word of the earliest hit (from 0).  Texts
     that are NULL or name no licence give no row; repeated rows give one.
-    The list of notices is an argument, so it is small enough to broadcast.
+    The list of notices is an argument, so it is small enough to go to every task.
     """
     spark = docs.sparkSession
     notes = with_shingles(spark.createDataFrame(notices, "license string, notice string"), "notice")
@@ -75,9 +76,18 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     known = (notes.select("license", "wanted", "s", F.explode(starts).alias("at"))
              .select("license", "wanted", F.posexplode(
                  _minima(F.slice("s", F.col("at"), WINDOW), bands)).alias("band", "key")).distinct())
+    listed: list[list[int]] = [[] for _ in range(bands)]
+    for row in known.select("band", "key").distinct().collect():
+        listed[row["band"]].append(row["key"])
+
+    def familiar(at: Column) -> Column:
+        minima = _minima(F.slice("s", at, WINDOW), bands)
+        return reduce(Column.__or__, [F.get(minima, i).isin(keys) for i, keys in enumerate(listed)])
+
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("s")), F.lit(STRIDE))
+    # Only familiar windows leave their row, so the array of shingles is seldom copied.
     windows = (with_shingles(docs.select(id_col, text_col), text_col).where(F.size("s") > 0)
-               .select(id_col, "s", F.explode(starts).alias("at"))
+               .select(id_col, "s", F.explode(F.filter(starts, familiar)).alias("at"))
                .select(id_col, "s", "at", F.posexplode(
                    _minima(F.slice("s", F.col("at"), WINDOW), bands)).alias("band", "key")))
     reach = F.size("wanted")
