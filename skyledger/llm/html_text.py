@@ -31,7 +31,7 @@ ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
 MAIN_TAGS = {"article", "main"}
 
 LEAST_IMPORTANCE = 0.5
-PRIOR_PAGES = 20  # an element of an article counts as important on so many pages beforehand
+PRIOR_PAGES = 1000  # an element of an article counts as important on so many pages beforehand
 STYLE_SHARE = 0.1  # of an element's importance, what the variety of its layout decides
 
 
