@@ -43,24 +43,28 @@ def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def signature(hashes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """Earliest accepted point of each of `size` components, as float64 times.
+def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """Earliest accepted point of each of `size` components, as float64 times, one row a bag.
 
     Every shingle owns independent Poisson processes over the weight intervals
     [0,1), [1,2), [2,4), [4,8) ...; a point carries a time, a component and a
     weight, and counts if its weight lies below the shingle's count.  Two bags
     agree in a component with probability equal to their weighted Jaccard
     similarity.  Points come in order of time, so a process stops once it is
-    later than every component's earliest point.
+    later than every component's earliest point in its bag.  An empty bag's
+    row is infinite.
     """
-    levels = [np.flatnonzero(counts > (1 << j >> 1)) for j in range(int(counts.max()).bit_length() + 1)]
+    hashes, counts = (np.concatenate(part) for part in zip(*bags))
+    bag = np.repeat(np.arange(len(bags)), [len(hashes) for hashes, _ in bags])
+    levels = [np.flatnonzero(counts > (1 << j >> 1))
+              for j in range(int(counts.max(initial=0)).bit_length() + 1)]
     owner = np.concatenate(levels)
     level = np.repeat(np.arange(len(levels)), [len(x) for x in levels])
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     width = np.where(level > 0, low, 1.0)
     state = mix(hashes[owner] + level.astype(np.uint64) * _GOLDEN)
-    limit, time = counts[owner].astype(float), np.zeros(len(owner))
-    earliest = np.full(size, np.inf)
+    bag, limit, time = bag[owner], counts[owner].astype(float), np.zeros(len(owner))
+    earliest = np.full((len(bags), size), np.inf)
     while len(state):
         state = mix(state + _GOLDEN)
         uniform = ((state >> np.uint64(11)).astype(float) + 1) * 2.0 ** -53
@@ -68,17 +72,17 @@ def signature(hashes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         draw = mix(state ^ _GOLDEN)
         weight = low + width * (draw >> np.uint64(32)).astype(float) * 2.0 ** -32
         hit = weight < limit
-        np.minimum.at(earliest, ((draw & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(int)[hit],
-                      time[hit])
-        live = time < earliest.max()
-        state, time, low, width, limit = (x[live] for x in (state, time, low, width, limit))
+        component = ((draw & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(int)
+        np.minimum.at(earliest.reshape(-1), (bag * size + component)[hit], time[hit])
+        live = time < earliest.max(axis=1)[bag]
+        state, time, low, width, limit, bag = (x[live] for x in (state, time, low, width, limit, bag))
     return earliest
 
 
 def band_keys(earliest: np.ndarray, rows: int) -> np.ndarray:
-    """One hash per band of `rows` components."""
-    bits = earliest.view(np.uint64).reshape(-1, rows)
-    keys = np.arange(len(bits), dtype=np.uint64)
+    """One hash per band of `rows` components, for every row of signatures."""
+    bits = earliest.view(np.uint64).reshape(len(earliest), -1, rows)
+    keys = np.arange(bits.shape[1], dtype=np.uint64)
     for i in range(rows):
-        keys = mix((keys ^ bits[:, i]) * _GOLDEN)
+        keys = mix((keys ^ bits[:, :, i]) * _GOLDEN)
     return keys.view(np.int64)
