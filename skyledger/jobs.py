@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import utc_date
-from skyledger.operators import analytics, marts, quality, reports, staging, warehouse
+from skyledger.operators import analytics, climate, marts, quality, reports, staging, warehouse
 from skyledger.operators import payloads as payload_ops
 from skyledger.operators.joins import bounded_broadcast
 from skyledger.plans import ingest as ingest_plan
@@ -22,6 +22,7 @@ from skyledger.plans import refresh as refresh_plan
 from skyledger.session import configure_session, work_path
 from skyledger.sources import archive as archive_src
 from skyledger.sources import snapshot as snapshot_src
+from skyledger.sources.landing import landed_payloads
 from skyledger.sources.tables import Warehouse, bootstrap_warehouse, materialize, spread
 
 
@@ -177,6 +178,18 @@ def monthly_diurnal_range(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_diurnal_range(_daily(open_warehouse(spark, root)))
 
 
+def daily_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: millimetres of rain, rainy hours and hours observed."""
+    return climate.daily_rainfall(_payloads(open_warehouse(spark, root)))
+
+
+def daylight_by_city_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: hours of daylight, polar days and nights told apart."""
+    wh = open_warehouse(spark, root)
+    return climate.daylight_by_city_day(
+        wh.read("current_weather").unionByName(wh.read("polar_weather")))
+
+
 # Audits.
 
 def latest_observation_per_city(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +429,32 @@ def hourly_weather_ingest(spark: SparkSession, root: str, in_place: bool = False
     return out.read("current_weather")
 
 
+def landed_file_ingest(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Archive, quarantine and merge the responses in landed raw files; returns staging."""
+    files = open_warehouse(spark, root).read("landed_files")
+    out = _work_warehouse(spark, root, "landed_files", ["current_weather"], in_place)
+    ingest_plan.ingest_payloads(spark, spread(landed_payloads(files)), out.root, refresh=False)
+    return out.read("current_weather")
+
+
+def ingest_run_log(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Merge the landed payloads into staging and log what each hourly run did; returns the log.
+
+    All hours are merged at once, which equals one run after another.  A run
+    that is already in the log keeps its row.
+    """
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "ingest_run_log", ["current_weather"], in_place)
+    for name in ("current_weather", "ingest_run_log"):
+        out.ensure(name)
+    classified = materialize(payload_ops.classify_payloads(_payloads(src)))
+    runs = staging.run_log(out.read("current_weather"), classified)
+    known = out.read("ingest_run_log").select("run_start")
+    out.append("ingest_run_log", materialize(runs.join(known, "run_start", "left_anti")))
+    ingest_plan.merge_into_staging(out, payload_ops.loaded_rows(classified), skip_stored_unkeyed=True)
+    return out.read("ingest_run_log")
+
+
 def warehouse_refresh(spark: SparkSession, root: str, day: date | None = None,
                       in_place: bool = False) -> DataFrame:
     """Refresh for one ingestion day; returns the row count of each written table."""

@@ -140,7 +140,7 @@ def loaded_rows(classified: DataFrame) -> DataFrame:
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """Quarantined payloads with their reason."""
     return keep_where(classified, F.col("reject_reason").isNotNull(),
-                       ["payload_id", "requested_city", "run_hour", "reject_reason"])
+                       ["payload_id", "requested_city", "run_hour", "reject_reason", "source_file"])
 
 
 def flatten_payloads(payloads: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    return rejected_rows(classify_payloads(payloads))
+    return rejected_rows(classify_payloads(payloads)).drop("source_file")
 
 
 def archivable(payloads: DataFrame) -> DataFrame:

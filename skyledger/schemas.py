@@ -72,9 +72,16 @@ RAW_ARCHIVE = _struct(("city", _S), ("body", _S), ("run_date", _DT), ("run_hour"
                       ("landed_at", _TS), ("payload_id", _L))
 
 REJECTS = _struct(("payload_id", _L), ("requested_city", _S), ("run_hour", _TS),
-                  ("reject_reason", _S))
+                  ("reject_reason", _S), ("source_file", _S))
+
+INGEST_RUN_LOG = _struct(("run_start", _TS), ("last_landed_at", _TS), ("payloads", _L),
+                         ("inserted", _L), ("updated", _L), ("rejected", _L))
+
+LANDED_FILES = _struct(("file_id", _L), ("file_name", _S), ("landed_at", _TS), ("content", _S))
 
 TABLES = {
+    "landed_files": LANDED_FILES,
+    "polar_weather": CURRENT_WEATHER,
     "city_roster": CITY_ROSTER,
     "weather_payloads": WEATHER_PAYLOADS,
     "current_weather": CURRENT_WEATHER,
@@ -87,4 +94,5 @@ TABLES = {
     "mart_weather_trend": MART_WEATHER_TREND,
     "raw_payload_archive": RAW_ARCHIVE,
     "rejected_payloads": REJECTS,
+    "ingest_run_log": INGEST_RUN_LOG,
 }

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.ingest import ingest_payloads
 from skyledger.schemas import WEATHER_PAYLOADS
 from skyledger.session import configure_session
+from skyledger.sources.landing import read_landed_files
 from skyledger.sources.tables import spread
 
 
@@ -44,13 +45,18 @@ def ingest_batch_writer(root: str, refresh: bool = True):
 def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                         refresh: bool = True, max_files_per_trigger: int | None = None,
                         available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None,
+                        raw_files: bool = False) -> StreamingQuery:
     """Start ingesting landed payload files into the warehouse at ``root``.
 
+    With ``raw_files`` the folder holds JSON and JSON-lines files as they landed,
+    else Parquet files of payload rows.
+
     ``available_now`` processes what has landed and stops (a scheduled run);
     otherwise the query runs continuously with ``processing_time`` triggers.
     """
-    stream = payload_stream(spark, landing_dir, max_files_per_trigger)
+    stream = (read_landed_files(spark, landing_dir, True, max_files_per_trigger) if raw_files
+              else payload_stream(spark, landing_dir, max_files_per_trigger))
     writer = (stream.writeStream.foreachBatch(ingest_batch_writer(root, refresh))
               .option("checkpointLocation", checkpoint))
     if available_now:
