@@ -43,9 +43,10 @@ def cut_into_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_
                          for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids_crc32"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInPandas(
-        cut, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long")
+    # Ids travel as text: beside a NULL, pandas would round long ones to floats.
+    return docs.select(F.col(id_col).cast("string"), text_col).mapInPandas(
+        cut, f"`{id_col}` string, piece int, start long, length long, ids_crc32 long").withColumn(
+            id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
