@@ -86,30 +86,35 @@ def _hash(text: str) -> int:
 
 
 def _tree_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What each page adds to its site's tree: per node one page, its layout and its contents."""
+    """What each page adds to its site's tree: per node one page, its layout and its contents.
+
+    `body` is the hash of the page's blocks, the same for copies of a page.
+    """
     for batch in batches:
-        rows: list[tuple[int, bool, str, int]] = []
+        rows: list[tuple[int, int, bool, str, int]] = []
         for host, page in zip(batch["host"], batch["html"]):
             nodes: dict[tuple[str, bool], list[str]] = {}
-            for path, main, text in text_blocks(page):
+            blocks = text_blocks(page)
+            body = _hash("\n".join(f"{path}\n{text}" for path, _, text in blocks))
+            for path, main, text in blocks:
                 nodes.setdefault((path, main), []).append(text)
             for (path, main), texts in nodes.items():
                 node = _hash(f"{host}\n{path}")
-                rows += [(node, main, "page", 0), (node, main, "style", min(len(texts), 64))]
-                rows += [(node, main, "text", h) for h in {_hash(t) for t in texts}]
-        yield pd.DataFrame(rows, columns=["node", "main", "kind", "feature"])
+                rows += [(body, node, main, "page", 0), (body, node, main, "style", min(len(texts), 64))]
+                rows += [(body, node, main, "text", h) for h in {_hash(t) for t in texts}]
+        yield pd.DataFrame(rows, columns=["body", "node", "main", "kind", "feature"]).drop_duplicates()
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Nodes of the sites' style trees whose importance is below LEAST_IMPORTANCE.
 
-    `pages` has host and html.  With m pages holding a node, a text found on c of
-    them has entropy log c / log m: 0 if it is unique, 1 if it stands everywhere.
+    `pages` has host and html; copies of a page count once a site.  With m pages
+    holding a node, a text found on c of them has entropy log c / log m: 0 if it is unique, 1 if it stands everywhere.
     Importance is 1 less the mean entropy of the node's texts, mixed with the
     entropy of its layouts.
     """
     counted = (pages.select("host", "html").mapInPandas(
-        _tree_rows, "node long, main boolean, kind string, feature long")
+        _tree_rows, "body long, node long, main boolean, kind string, feature long").distinct()
         .groupBy("node", "main", "kind", "feature").agg(F.count("*").alias("c")))
     # log c / log m and (c / m) log(m / c) / log m, summed without knowing m yet
     of = {k: F.col("kind") == k for k in ("page", "style", "text")}
@@ -126,10 +131,10 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
                                           < LEAST_IMPORTANCE)).select("node")
 
 
-def _join(blocks: list[tuple[int, bool, str]], low: set[int]) -> str:
-    """Text of the blocks outside unimportant nodes; an article never ends up empty."""
-    kept = [text for node, _, text in blocks if node not in low]
-    return "\n".join(kept or [text for _, main, text in blocks if main])
+def _join(blocks: list[tuple[int, str]], low: set[int]) -> str:
+    """Text of the blocks outside unimportant nodes, or of all blocks if none is."""
+    kept = [text for node, text in blocks if node not in low]
+    return "\n".join(kept or [text for _, text in blocks])
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
@@ -138,7 +143,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     Blocks are joined by line feeds; white space inside a block is one space.
     Branches that the site repeats from page to page are removed.  If that would
-    leave nothing of an article, the article stays.  A NULL or empty page has an
+    leave nothing of a page, they stay.  A NULL or empty page has an
     empty text; a NULL URL belongs to a site without a name.  Existing columns
     named text and n_chars are replaced.
 
@@ -164,7 +169,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     def extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for hosts, bodies, lows in batches:
             yield pd.Series([
-                _join([(_hash(f"{h}\n{path}"), main, text) for path, main, text in text_blocks(b)],
+                _join([(_hash(f"{h}\n{path}"), text) for path, _, text in text_blocks(b)],
                       everywhere.value if x is None else set(x)) for h, b, x in zip(hosts, bodies, lows)],
                 dtype=object)
 
