@@ -31,7 +31,6 @@ ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
 MAIN_TAGS = {"article", "main"}
 
 LEAST_IMPORTANCE = 0.5
-PRIOR_PAGES = 1000  # an element of an article counts as important on so many pages beforehand
 STYLE_SHARE = 0.1  # of an element's importance, what the variety of its layout decides
 
 
@@ -91,34 +90,36 @@ def _tree_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     `body` is the hash of the page's blocks, the same for copies of a page.
     """
     for batch in batches:
-        rows: list[tuple[int, int, bool, str, int]] = []
+        rows: list[tuple[int, int, str, int]] = []
         for host, page in zip(batch["host"], batch["html"]):
-            nodes: dict[tuple[str, bool], list[str]] = {}
+            nodes: dict[str, list[str]] = {}
             blocks = text_blocks(page)
             body = _hash("\n".join(f"{path}\n{text}" for path, _, text in blocks))
             for path, main, text in blocks:
-                nodes.setdefault((path, main), []).append(text)
-            for (path, main), texts in nodes.items():
+                if not main:
+                    nodes.setdefault(path, []).append(text)
+            for path, texts in nodes.items():
                 node = _hash(f"{host}\n{path}")
-                rows += [(body, node, main, "page", 0), (body, node, main, "style", min(len(texts), 64))]
-                rows += [(body, node, main, "text", h) for h in {_hash(t) for t in texts}]
-        yield pd.DataFrame(rows, columns=["body", "node", "main", "kind", "feature"]).drop_duplicates()
+                rows += [(body, node, "page", 0), (body, node, "style", min(len(texts), 64))]
+                rows += [(body, node, "text", h) for h in {_hash(t) for t in texts}]
+        yield pd.DataFrame(rows, columns=["body", "node", "kind", "feature"]).drop_duplicates()
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Nodes of the sites' style trees whose importance is below LEAST_IMPORTANCE.
 
     `pages` has host and html; copies of a page count once a site.  With m pages
-    holding a node, a text found on c of them has entropy log c / log m: 0 if it is unique, 1 if it stands everywhere.
-    Importance is 1 less the mean entropy of the node's texts, mixed with the
-    entropy of its layouts.
+    holding a node, a text found on c of them has entropy log c / log m: 0 if it is
+    unique, 1 if it stands everywhere.  Importance is 1 less the mean entropy of the
+    node's texts, mixed with the entropy of its layouts.  Nodes in an article are not
+    judged: a heading such as "Method" belongs to the text however many pages repeat it.
     """
     counted = (pages.select("host", "html").mapInPandas(
-        _tree_rows, "body long, node long, main boolean, kind string, feature long").distinct()
-        .groupBy("node", "main", "kind", "feature").agg(F.count("*").alias("c")))
+        _tree_rows, "body long, node long, kind string, feature long").distinct()
+        .groupBy("node", "kind", "feature").agg(F.count("*").alias("c")))
     # log c / log m and (c / m) log(m / c) / log m, summed without knowing m yet
     of = {k: F.col("kind") == k for k in ("page", "style", "text")}
-    tree = counted.groupBy("node", "main").agg(
+    tree = counted.groupBy("node").agg(
         F.max(F.when(of["page"], F.col("c"))).alias("m"),
         F.avg(F.when(of["text"], F.log("c"))).alias("text_log"),
         F.sum(F.when(of["style"], F.col("c") * F.log("c"))).alias("style_log"))
@@ -126,9 +127,7 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     content = 1 - F.col("text_log") / log_m
     layout = 1 - F.col("style_log") / (F.col("m") * log_m)
     found = (1 - STYLE_SHARE) * content + STYLE_SHARE * layout
-    prior = F.when(F.col("main"), PRIOR_PAGES).otherwise(0)
-    return tree.where((F.col("m") > 1) & ((found * F.col("m") + prior) / (F.col("m") + prior)
-                                          < LEAST_IMPORTANCE)).select("node")
+    return tree.where((F.col("m") > 1) & (found < LEAST_IMPORTANCE)).select("node")
 
 
 def _join(blocks: list[tuple[int, str]], low: set[int]) -> str:
@@ -142,8 +141,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """Add `text`, the page's main text, and `n_chars` to every row of `pages` in place of its html.
 
     Blocks are joined by line feeds; white space inside a block is one space.
-    Branches that the site repeats from page to page are removed.  If that would
-    leave nothing of a page, they stay.  A NULL or empty page has an
+    Branches outside articles that the site repeats from page to page are removed.
+    If that would leave nothing of a page, they stay.  A NULL or empty page has an
     empty text; a NULL URL belongs to a site without a name.  Existing columns
     named text and n_chars are replaced.
 
