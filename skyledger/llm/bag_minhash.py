@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from skyledger.llm.rolling import byte_values, mix, prefix_hashes, substring_hashes
 
 SHINGLE_WORDS = 5
 
+# Beyond ASCII, what is neither letter nor digit becomes a space; bytes from 128 then belong to words.
+_BREAKS = re.compile(r"[^\w\x00-\x7f]+")
 _WORD_BYTES = np.array([chr(i).isalnum() or i >= 128 for i in range(256)])
 _VALUES = byte_values(11)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,7 +23,8 @@ def shingle_bag(text: str | None, words: int = SHINGLE_WORDS) -> tuple[np.ndarra
     A word is a run of letters and digits.  A text with fewer words, but at
     least one, has one shingle of all its words; one without words has none.
     """
-    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
+    plain = _BREAKS.sub(" ", (text or "").lower())
+    data = np.frombuffer(plain.encode("utf-8", "replace"), np.uint8)
     inside = np.concatenate([[False], _WORD_BYTES[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
