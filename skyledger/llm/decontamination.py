@@ -15,37 +15,55 @@ UNITS = ("mm|cm|m|km|inch|inches|foot|feet|mile|miles|mg|g|kg|pound|pounds|ml|l|
          "dollar|dollars|euro|euros|cent|cents|percent")
 
 # A slot keeps its value behind a mark of its type: the last private characters, which
-# sort after every word.
-NUMBER, NAME, UNIT = "\U0010FFFB", "\U0010FFFC", "\U0010FFFD"
+# sort after every word.  A capitalised word that opens a sentence may be a name or not.
+OPENING, NUMBER, NAME, UNIT = "\U0010FFFA", "\U0010FFFB", "\U0010FFFC", "\U0010FFFD"
 
 
 def slotted_words(text: Column) -> Column:
-    """Words of a text; numbers, names and units start with the mark of their type.
+    """Words of a text; numbers, names, units and opening words start with the mark of their type.
 
-    A name is a capitalised word that does not open a line or sentence; a unit
-    follows a number.
+    A name is a capitalised word that does not open a line or sentence, an opening
+    word one that does; a unit follows a number.
     """
     marked = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
+    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", OPENING)
     marked = F.regexp_replace(marked, r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER}$0 ")
     marked = F.regexp_replace(marked, rf"({NUMBER}\S+ +)(?=(?:{UNITS})\b)", f"$1{UNIT}")
     words = F.split(F.lower(marked),
-                    rf"(?:[^\p{{L}}\p{{N}}{NUMBER}{NAME}{UNIT}.,]|[.,](?!\p{{N}}))+")
+                    rf"(?:[^\p{{L}}\p{{N}}{OPENING}{NUMBER}{NAME}{UNIT}.,]|[.,](?!\p{{N}}))+")
     return F.filter(words, lambda w: w != "")
 
 
+def _value(word: Column) -> Column:
+    """A word without the mark of its type."""
+    return F.when(word >= OPENING, F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
 def _template(words: Column) -> Column:
-    """The same words with every slot reduced to its type."""
-    return F.transform(words, lambda w: F.when(w >= NUMBER, F.substring(w, 1, 1)).otherwise(w))
+    """The same words with every slot reduced to its type; opening words stay words."""
+    return F.transform(words, lambda w: F.when(w >= NUMBER, F.substring(w, 1, 1)).otherwise(_value(w)))
 
 
 def _windows(rows: DataFrame, text_col: str, place: str) -> DataFrame:
-    """One row per window of five words: its place (from 1) and its template's hash."""
+    """One row per window of five words: its place (from 1) and its template's hash.
+
+    A window with opening words has a second row, in which they are names.
+    """
     rows = with_fixed(rows, "words", F.coalesce(slotted_words(F.col(text_col)), F.array())).drop(text_col)
     rows = with_fixed(rows, "h", F.transform(_template(F.col("words")), lambda w: F.xxhash64(w)))
-    rows = with_fixed(rows, "h2", _joined("h", "h", 1))
-    rows = with_fixed(rows, "h4", _joined("h2", "h2", 2))
-    return (rows.select("*", F.posexplode(_joined("h4", "h", 4)).alias("at0", "key"))
-            .withColumn(place, F.col("at0") + 1).drop("h", "h2", "h4", "at0"))
+    rows = with_fixed(rows, "n", F.zip_with("words", "h", lambda w, h: F.when(
+        (w >= OPENING) & (w < NUMBER), F.xxhash64(F.lit(NAME))).otherwise(h)))
+    for h in ("h", "n"):
+        rows = with_fixed(rows, f"{h}2", _joined(h, h, 1))
+        rows = with_fixed(rows, f"{h}4", _joined(f"{h}2", f"{h}2", 2))
+        rows = with_fixed(rows, f"{h}5", _joined(f"{h}4", h, 4))
+
+    def placed(keys: str) -> Column:
+        return F.transform(keys, lambda key, i: F.struct((i + 1).alias(place), key.alias("key")))
+
+    named = F.filter(placed("n5"), lambda w: w["key"] != F.get("h5", w[place] - 1))
+    return (rows.select("*", F.inline(F.concat(placed("h5"), named)))
+            .drop(*[f"{h}{n}" for h in "hn" for n in ("", 2, 4, 5)]))
 
 
 def _joined(left: str, right: str, apart: int) -> Column:
@@ -61,7 +79,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8,
 
     A text holds an item if at least `share` of the item's five-word template
     windows occur in it with consistent slots: along one alignment of text and
-    item, equal values stand for equal values.  `reworded` says that some slot
+    item, equal values of the item stand for equal values of the text.  A word that
+    opens a sentence may differ like a name, unless its value stands for another
+    one elsewhere.  `reworded` says that some slot
     has another value than in the benchmark.  Items under five words and NULL
     texts never match; repeated rows give one row.
 
@@ -79,19 +99,22 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.8,
             id_col, "item_id", "item_at", "wanted", (F.col("at") - F.col("item_at")).alias("shift"),
             F.arrays_zip("item_words", F.slice("words", F.col("at"), WINDOW_WORDS).alias("doc_words"))
             .alias("pairs")) for i in range(passes)])
-    slots = F.filter("pairs", lambda p: p["item_words"] >= NUMBER)
-    values = F.array_distinct(F.flatten(F.collect_set(slots)))
+    slots = F.transform(F.filter("pairs", lambda p: p["item_words"] >= OPENING), lambda p: F.struct(
+        p["item_words"].alias("slot"), _value(p["item_words"]).alias("old"), _value(p["doc_words"]).alias("new")))
+    aligned = (hits.groupBy(id_col, "item_id", "wanted", "shift")
+               .agg(F.collect_set(F.struct("item_at", slots.alias("slots"))).alias("windows"))
+               .withColumn("values", F.array_distinct(F.flatten("windows.slots"))))
+    certain = F.filter("values", lambda v: v["slot"] >= NUMBER)
+    aligned = aligned.where(F.size(F.array_distinct(F.transform(certain, lambda v: v["slot"]))) == F.size(certain))
 
-    def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("values", lambda p: p[side])))
+    def contradicted(slot: Column) -> Column:
+        return (slot["slot"] < NUMBER) & (slot["old"] != slot["new"]) & F.exists(
+            "values", lambda v: (v["old"] == slot["old"]) & (v["new"] != slot["new"]))
 
-    aligned = (hits.groupBy(id_col, "item_id", "wanted", "shift")
-               .agg(F.collect_set("item_at").alias("found"), values.alias("values"))
-               .where((distinct("item_words") == F.size("values"))
-                      & (distinct("doc_words") == F.size("values"))))
-    changed = F.exists("values", lambda p: p["item_words"] != p["doc_words"])
+    aligned = aligned.withColumn("windows", F.filter("windows", lambda w: ~F.exists(w["slots"], contradicted)))
+    changed = F.exists(F.flatten("windows.slots"), lambda s: s["old"] != s["new"])
     return (aligned.groupBy(id_col, "item_id", "wanted").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("windows.item_at")))).alias("found"),
         F.max(changed).alias("reworded"))
         .select(id_col, "item_id", (F.col("found") / F.col("wanted")).alias("share"), "reworded")
         .where(F.col("share") >= share))
