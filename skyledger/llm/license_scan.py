@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.license_texts import PASSAGES
 from skyledger.llm.work import with_fixed
 
 SHINGLE_WORDS = 3  # the shortest notices have five words
@@ -24,16 +25,31 @@ NOTICES = [  # identifier and the usual one-line notice
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Released under the ISC License."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
 
+TAG = "SPDX-License-Identifier:"
+
+
+def _words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
 
 def with_shingles(rows: DataFrame, text_col: str) -> DataFrame:
     """Replace the text by `s`: hashes of all runs of three words, lower-cased, in order.
 
     A word is a run of letters and digits; the array is empty for fewer words.
     """
-    words = F.filter(F.split(F.lower(text_col), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    rows = with_fixed(rows, "h", F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array()))
+    rows = with_fixed(rows, "h", F.coalesce(F.transform(_words(F.col(text_col)), lambda w: F.xxhash64(w)), F.array()))
     n = F.greatest(F.lit(0), F.size("h") - SHINGLE_WORDS + 1)
     pairs = F.zip_with(F.slice("h", 1, n), F.slice("h", 2, n), lambda a, b: F.xxhash64(a, b))
     return with_fixed(rows, "s", F.zip_with(pairs, F.slice("h", 3, n), lambda ab, c: F.xxhash64(ab, c))
@@ -56,14 +72,34 @@ def _minima(window: Column, bands: int) -> Column:
     return F.array(*[F.array_min(reordered(seed)) for seed in seeds])
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
+def tagged_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every licence in an SPDX tag: id, license, first_word of the tag, and containment 1.
+
+    "Only", "or later" and exceptions are left off: GPL-2.0-or-later is GPL-2.0.
+    """
+    name = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+    parts = with_fixed(docs.select(id_col, text_col).where(F.contains(text_col, F.lit(TAG))),
+                       "parts", F.split(text_col, TAG)).drop(text_col)
+    sizes = with_fixed(parts, "sizes", F.transform("parts", lambda p: F.size(_words(p))))
+    tags = sizes.select(id_col, "sizes", F.posexplode("parts").alias("i", "part")).where("i > 0")
+    before = F.aggregate(F.slice("sizes", 1, F.col("i")), (F.col("i") - 1) * 3, lambda total, n: total + n)
+    listed = F.regexp_extract("part", rf"^[ \t]*({name}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{name})*)", 1)
+    names = F.regexp_extract_all(F.regexp_replace(listed, rf"[ \t]WITH[ \t]+{name}|[ \t](?:AND|OR)[ \t]", " "),
+                                 F.lit(r"[A-Za-z0-9][A-Za-z0-9.+-]*"), F.lit(0))
+    return tags.select(id_col, F.explode(names).alias("name"), before.alias("first_word")).select(
+        id_col, F.regexp_replace("name", r"(?:-only|-or-later|\+|[.-]+)$", "").alias("license"), "first_word",
+        F.lit(1.0).alias("containment"))
+
+
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES + PASSAGES,
                   containment: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences named in each text: id, license, first_word, containment.
 
     Windows of four shingles, two apart, are looked up by MinHash among the
     windows of all notices; around each hit, at least `containment` of the
     notice's shingles must stand together; of several notices that fit a place,
-    the best counts.  One row per text and licence, with
+    the best counts.  Of long licence texts, each passage is a notice.  SPDX tags
+    count whatever licence they name.  One row per text and licence, with
     the best containment and the first word of the earliest hit (from 0).  Texts
     that are NULL or name no licence give no row; repeated rows give one.
     The list of notices is an argument, so it is small enough to go to every task.
@@ -98,6 +134,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
             .select(id_col, "license", (F.col("at") - 1).alias("first_word"), share.alias("containment"))
             .where(F.col("containment") >= containment)
             .groupBy(id_col, "first_word").agg(F.max(F.struct("containment", "license")).alias("best"))
-            .select(id_col, "first_word", "best.*")
+            .select(id_col, "best.license", "first_word", "best.containment")
+            .unionByName(tagged_licenses(docs, id_col, text_col))
             .groupBy(id_col, "license").agg(F.min("first_word").alias("first_word"),
                                             F.max("containment").alias("containment")))
