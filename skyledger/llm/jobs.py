@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import find_contaminated
+from skyledger.llm.fill_in_middle import fill_in_middle, restored_text
 from skyledger.llm.html_text import extract_main_text
 from skyledger.llm.language_id import fit_profiles, identify_languages
 from skyledger.llm.license_scan import find_licenses
@@ -94,3 +95,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with checksums of the output and of
+    the text rebuilt from it."""
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"))
