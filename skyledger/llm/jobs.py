@@ -18,6 +18,7 @@ from skyledger.llm.repeated_passages import remove_repeated_passages
 from skyledger.llm.topk_search import top_k
 from skyledger.llm.toxicity import fit, score_toxicity
 from skyledger.llm.url_filter import judge_urls
+from skyledger.llm.word_passages import remove_repeated_words
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -103,3 +104,8 @@ def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
     return fill_in_middle(table(spark, folder, "documents")).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage of 20 words, and what is left."""
+    return remove_repeated_words(table(spark, folder, "documents")).drop("kept")
