@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,9 +175,10 @@ def end_digests(ends: DataFrame) -> DataFrame:
 
     def join_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (first, depth), ids in batch.groupby(node, sort=False)["conv_id"]:
-                yield pd.DataFrame({"node_conv_id": [first], "depth": [depth], "low": [ids.iloc[0]],
-                                    "ids": [",".join(map(str, ids))]})
+            new = (batch[node] != batch[node].shift()).any(axis=1).to_numpy()
+            text, starts = batch["conv_id"].astype(str).tolist(), np.flatnonzero(new).tolist()
+            yield batch[new].rename(columns={"conv_id": "low"}).assign(
+                ids=[",".join(text[i:j]) for i, j in pairwise([*starts, len(text)])])
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, so_far = None, None
