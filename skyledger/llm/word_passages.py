@@ -114,7 +114,8 @@ def _suffixes(marked: DataFrame, length: int) -> DataFrame:
     `top` has 32 bits each for the first 5 and 10 words of a suffix and `deep` 64
     bits for the first `length`, so sorting by both lays out the tree's nodes of
     these depths.  Of suffixes that agree in all three, a piece of text keeps
-    the earliest and reports the others at once, as ones with a NULL path.
+    the earliest and reports the others at once: a run of neighbouring `windows`
+    is then one row with a NULL path.
     """
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -132,14 +133,21 @@ def _suffixes(marked: DataFrame, length: int) -> DataFrame:
             key, doc = _numbers(batch, "id")[owner], _numbers(batch, "text_key")[owner]
             spot = doc >> 32 << 32 | local
             order = np.lexsort((spot, key, deep, top))
-            again = np.append(False, (top[order[1:]] == top[order[:-1]]) & (deep[order[1:]] == deep[order[:-1]]))
+            later, sooner = order[1:], order[:-1]
+            again = np.zeros(len(order), bool)
+            again[later] = (top[later] == top[sooner]) & (deep[later] == deep[sooner])
+            opens = again & ~np.append(False, again[:-1] & (spot[1:] == spot[:-1] + 1) & (owner[1:] == owner[:-1]))
+            size = np.diff(np.append(np.cumsum(again)[opens] - 1, np.count_nonzero(again)))
+            rows = np.flatnonzero(~again | opens)
+            windows = np.ones(len(order), np.int64)
+            windows[opens] = size
             yield pa.RecordBatch.from_pydict({
-                "top": pa.array(top[order].view(np.int64), mask=again[:len(order)]),
-                "deep": pa.array(deep[order].view(np.int64)), "id": pa.array(key[order]),
-                "spot": pa.array(spot[order])})
+                "top": pa.array(top[rows].view(np.int64), mask=again[rows]),
+                "deep": pa.array(deep[rows].view(np.int64), mask=again[rows]),
+                "id": pa.array(key[rows]), "spot": pa.array(spot[rows]), "windows": pa.array(windows[rows])})
 
     return marked.select("id", "text_key", "text", "runs").mapInArrow(
-        grow, "top long, deep long, id long, spot long")
+        grow, "top long, deep long, id long, spot long, windows long")
 
 
 def _later_ones(suffixes: DataFrame) -> DataFrame:
@@ -166,16 +174,16 @@ def _later_ones(suffixes: DataFrame) -> DataFrame:
 
 
 def _cut(marked: DataFrame, length: int) -> DataFrame:
-    """Texts without the words of the windows that start at `gone`, one space between the others."""
+    """Texts without the words of the windows in the runs `gone`, one space between the others."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words, edges = Words(batch["text"]), text_bytes(batch["text"])[1]
             removed, kept = [], []
-            for i, starts in enumerate(batch["gone"]):
+            for i, runs in enumerate(batch["gone"]):
                 low, high = words.first[i:i + 2]
-                at, depth = starts.values.to_numpy(), np.zeros(high - low + 1, np.int64)
-                np.add.at(depth, at, 1)
-                np.add.at(depth, at + length, -1)
+                run, depth = runs.values.to_numpy(), np.zeros(high - low + 1, np.int64)
+                np.add.at(depth, run >> 32, 1)
+                np.add.at(depth, (run >> 32) + (run & 0xFFFFFFFF) - 1 + length, -1)
                 left = low + np.flatnonzero(np.cumsum(depth[:-1]) == 0)
                 text = np.append(words.data[edges[i]:edges[i + 1]], np.uint8(32))
                 begin, end = words.begin[left] - edges[i], words.end[left] - edges[i]
@@ -228,10 +236,11 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
     marked = stored(keyed.select(*row, "text").join(per_doc, row).dropDuplicates(row), "marked-texts")
 
     suffixes = stored(_suffixes(marked, length), "suffixes")
-    again = (suffixes.where("top IS NULL").select("id", "spot")
-             .unionByName(_later_ones(suffixes.where("top IS NOT NULL"))))
-    gone = (again.groupBy("id", F.shiftright("spot", 32).alias("half"))
-            .agg(F.collect_list(F.col("spot").bitwiseAND(F.lit(0xFFFFFFFF))).alias("gone")))
+    later = _later_ones(suffixes.where("top IS NOT NULL").drop("windows"))
+    again = (suffixes.where("top IS NULL").select("id", "spot", "windows")
+             .unionByName(later.withColumn("windows", F.lit(1).cast("long"))))
+    run = F.shiftleft(F.col("spot"), 32).bitwiseOR(F.col("windows"))
+    gone = again.groupBy("id", F.shiftright("spot", 32).alias("half")).agg(F.collect_list(run).alias("gone"))
     cut = _cut(marked.withColumn("half", F.shiftright("text_key", 32)).join(gone, ["id", "half"]), length)
 
     found = cut.unionByName(copies.select(*row, F.lit(None).cast("long").alias("n_removed"), F.lit("").alias("kept")))
