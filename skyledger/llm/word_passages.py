@@ -229,8 +229,9 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
     copies = stored(same.join(first, "same").where("id > first").select(*row).distinct(), "copies")
 
     runs = _find_runs(keyed, length)
-    shared = (runs.groupBy("anchor").agg(F.min("spot").alias("a"), F.max("spot").alias("b"))
-              .where("a < b").select("anchor"))
+    # Stored, so that the join can split the rows of an anchor that is everywhere.
+    shared = stored(runs.groupBy("anchor").agg(F.min("spot").alias("a"), F.max("spot").alias("b"))
+                    .where("a < b").select("anchor"), "anchors")
     per_doc = (runs.join(shared, "anchor").select(*row, "run").groupBy(*row)
                .agg(F.collect_set("run").alias("runs")).join(copies, row, "left_anti"))
     marked = stored(keyed.select(*row, "text").join(per_doc, row).dropDuplicates(row), "marked-texts")
