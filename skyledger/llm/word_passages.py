@@ -225,7 +225,8 @@ def remove_repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_
     row = ["id", "text_key"]
 
     same = keyed.select(*row, F.unhex(F.md5("text")).alias("same"))
-    first = same.groupBy("same").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    first = stored(same.groupBy("same").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                   .where("first < last"), "copied-texts")
     copies = stored(same.join(first, "same").where("id > first").select(*row).distinct(), "copies")
 
     runs = _find_runs(keyed, length)
