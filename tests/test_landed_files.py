@@ -6,7 +6,10 @@ from datetime import datetime, timedelta
 
 from skyledger import jobs
 from skyledger.operators.climate import daily_rainfall, daylight_by_city_day
+from skyledger.operators.payloads import flatten_payloads
+from skyledger.plans.ingest import merge_into_staging
 from skyledger.schemas import CURRENT_WEATHER, LANDED_FILES, WEATHER_PAYLOADS
+from skyledger.sources.landing import read_landed_files
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.ingest import start_ingest_stream
 
@@ -58,6 +61,34 @@ def test_landed_files_load_alike_as_table_and_stream(spark, scratch):
         map(str, staged.drop("ingestion_timestamp").collect()))
 
 
+def test_last_reading_wins_within_and_across_files(spark, scratch):
+    """Twenty cities answer twice in one file and again in files of both layouts."""
+    cities, landing = [f"City{i}" for i in range(20)], f"{scratch}/landing"
+
+    def humid(name, value):
+        return response(name, main=json.loads(response(name))["main"] | {"humidity": value})
+
+    files = [("weather_raw_20260301_120000.jsonl", [humid(c, v) for v in (1, 2) for c in cities]),
+             *[(f"weather_{c}_20260301_12.json", [humid(c, 3)]) for c in cities[:6]],
+             ("weather_raw_20260301_130000.jsonl", [humid(c, v) for c in cities[4:9] for v in (5, 4)]),
+             ("weather_City8_20260301_13.json", [humid("City8", 6)])]
+    os.makedirs(landing)
+    for i, (name, bodies) in enumerate(files):
+        with open(f"{landing}/{name}", "w") as file:
+            file.write("\n".join(bodies))
+        os.utime(f"{landing}/{name}", (1772366400 + i, 1772366400 + i))
+    want = {c: 2 for c in cities} | {c: 3 for c in cities[:4]} | {c: 4 for c in cities[4:8]} | {"City8": 6}
+
+    merge_into_staging(Warehouse(spark, f"{scratch}/batch"),
+                       flatten_payloads(read_landed_files(spark, landing)))
+    start_ingest_stream(spark, landing, f"{scratch}/stream", f"{scratch}/progress", refresh=False,
+                        raw_files=True, max_files_per_trigger=5).awaitTermination()
+    batch, streamed = [Warehouse(spark, f"{scratch}/{name}").read("current_weather").collect()
+                       for name in ("batch", "stream")]
+    assert {r["city_name"]: r["humidity"] for r in batch} == want
+    assert sorted(map(str, streamed)) == sorted(map(str, batch))
+
+
 def test_run_log_has_one_row_per_hour(spark, scratch):
     payloads(spark, [(0, response("Alpha")), (5, response("Alpha")), (9, "{cut"), (70, response("Alpha")),
                      (71, response("Beta")), (200, "")]).write.parquet(f"{scratch}/weather_payloads.parquet")
