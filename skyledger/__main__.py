@@ -5,14 +5,15 @@
 
 JOB is any function of ``skyledger.jobs`` taking (spark, warehouse); with
 ``--output`` the result is written there as Parquet, otherwise its first rows
-are printed.
+are printed.  Jobs that load one ingestion day take today (UTC), so a scheduled
+run needs no date.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import date
+from datetime import date, datetime, timezone
 
 from skyledger import jobs
 from skyledger.session import build_session
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("warehouse", help="folder holding {table}.parquet")
     parser.add_argument("--checkpoint-dir", required=True,
                         help="shared folder for checkpoints and written tables")
-    parser.add_argument("--day", type=date.fromisoformat, help="processing day (YYYY-MM-DD)")
+    parser.add_argument("--day", type=date.fromisoformat, default=datetime.now(timezone.utc).date(),
+                        help="ingestion day to load (YYYY-MM-DD, default: today in UTC)")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master URL (default: from spark-submit)")
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"skyledger-{args.job}", args.master,
                           {"spark.checkpoint.dir": args.checkpoint_dir})
     job = getattr(jobs, args.job)
-    kwargs = {"day": args.day} if args.day and "day" in inspect.signature(job).parameters else {}
+    kwargs = {"day": args.day} if "day" in inspect.signature(job).parameters else {}
     if "in_place" in inspect.signature(job).parameters:
         kwargs["in_place"] = True
     result = job(spark, args.warehouse, **kwargs)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import utc_date
-from skyledger.operators import analytics, climate, marts, quality, reports, staging, warehouse
+from skyledger.operators import analytics, climate, grouping, marts, quality, reports, staging, warehouse
 from skyledger.operators import payloads as payload_ops
 from skyledger.operators.joins import bounded_broadcast
+from skyledger.plans import catch_up as catch_up_plan
 from skyledger.plans import ingest as ingest_plan
 from skyledger.plans import refresh as refresh_plan
+from skyledger.plans import repair as repair_plan
 from skyledger.session import configure_session, work_path
 from skyledger.sources import archive as archive_src
 from skyledger.sources import snapshot as snapshot_src
@@ -178,6 +180,11 @@ def monthly_diurnal_range(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_diurnal_range(_daily(open_warehouse(spark, root)))
 
 
+def climate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: mean temperature, humidity and wind, and which of five climate groups it is in."""
+    return grouping.climate_groups(open_warehouse(spark, root).read("fact_weather_observation"))
+
+
 def daily_rainfall(spark: SparkSession, root: str) -> DataFrame:
     """Per city and day: millimetres of rain, rainy hours and hours observed."""
     return climate.daily_rainfall(_payloads(open_warehouse(spark, root)))
@@ -464,6 +471,30 @@ def warehouse_refresh(spark: SparkSession, root: str, day: date | None = None,
     return refresh_plan.refresh_warehouse(spark, out.root, the_day)
 
 
+def warehouse_catch_up(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Ingest and refresh day by day for every day on which payloads landed; returns the daily mart."""
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "catch_up", WAREHOUSE_TABLES, in_place)
+    catch_up_plan.catch_up(spark, _payloads(src), out.root)
+    return out.read("fact_weather_daily")
+
+
+def apply_corrections(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Give loaded observations their corrected staged measures; returns the daily mart."""
+    out = _work_warehouse(spark, root, "corrections",
+                          ["current_weather", "dim_city", "fact_weather_observation"], in_place)
+    repair_plan.apply_corrections(spark, out.root)
+    return out.read("fact_weather_daily")
+
+
+def merge_duplicate_cities(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Gather cities that have several ids under one of them; returns the repaired fact."""
+    out = _work_warehouse(spark, root, "merge_cities",
+                          ["dim_city", "fact_weather_observation", "bridge_observation_weather"], in_place)
+    repair_plan.merge_duplicate_cities(spark, out.root)
+    return out.read("fact_weather_observation")
+
+
 def full_history_backfill(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Refresh over every staged row whatever its ingestion day; returns row counts."""
     out = _work_warehouse(spark, root, "backfill", WAREHOUSE_TABLES, in_place)

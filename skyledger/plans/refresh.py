@@ -38,9 +38,9 @@ def _observation_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(utc_date(F.col("observation_time"))).distinct().collect()]
 
 
-def load_star(wh: Warehouse, days) -> DataFrame:
+def load_star(wh: Warehouse, days) -> list[date]:
     """Merge the staged rows of ``days`` (None: all rows) into the star schema;
-    returns the (materialised) rows added to the fact."""
+    returns the observation dates of those rows."""
     staging = wh.read("current_weather")
     day_rows = materialize(warehouse.ingested_on(staging, days))
 
@@ -55,13 +55,13 @@ def load_star(wh: Warehouse, days) -> DataFrame:
     dim_city = wh.read("dim_city")
     dates = [d for d in _observation_dates(day_rows) if d is not None]
     fact_days = wh.read("fact_weather_observation", dates)
-    new_facts = materialize(warehouse.new_facts(fact_days, day_rows, dim_city, None))
-    wh.append_dates("fact_weather_observation", new_facts)
+    wh.append_dates("fact_weather_observation",
+                    materialize(warehouse.new_facts(fact_days, day_rows, dim_city, None)))
 
     fact_days = wh.read("fact_weather_observation", dates)
     wh.append("bridge_observation_weather", warehouse.new_bridge_pairs(
         wh.read("bridge_observation_weather"), day_rows, dim_city, fact_days, None))
-    return new_facts
+    return dates
 
 
 def rebuild_window_marts(wh: Warehouse) -> None:
@@ -87,23 +87,35 @@ def refresh_warehouse(spark: SparkSession, root: str, days,
     of dates, or None for every staged row); returns the table row counts.
 
     The fact only gains rows, so once a daily summary exists it is brought up
-    to date by rewriting the date partitions of the new facts; the result is
-    the summary of the whole fact either way.  Without a stored summary (or
-    with ``incremental_marts=False``) it is rebuilt from the whole fact.
+    to date by rewriting the partitions of the observation dates staged on those
+    days; the result is the summary of the whole fact either way.  Without a
+    stored summary (or with ``incremental_marts=False``) it is rebuilt from the
+    whole fact.
     """
     configure_session(spark)
     wh = Warehouse(spark, root)
     for name in ["current_weather", *STAR_TABLES]:
         wh.ensure(name)
-    new_facts = load_star(wh, days)
-    if incremental_marts and wh.exists("fact_weather_daily"):
-        refresh_daily_incrementally(wh, new_facts)
+    dates = load_star(wh, days)
+    if incremental_marts and days is not None and wh.exists("fact_weather_daily"):
+        refresh_daily(wh, dates)
         rebuild_window_marts(wh)
     else:
         rebuild_marts(wh)
     return table_counts(wh, STAR_TABLES + MART_TABLES)
 
 
+def refresh_daily(wh: Warehouse, dates: list[date]) -> None:
+    """Recompute the stored daily summary of some observation dates from the fact.
+
+    The dates come from staging, not from what the fact just gained, so a
+    repeated run also repairs a summary that a stopped run left behind.
+    """
+    if dates:
+        overwrite_partitions(marts.daily_summary(wh.read("fact_weather_observation", dates)),
+                             wh.path("fact_weather_daily"), ["date"], ["city_id"])
+
+
 def refresh_daily_incrementally(wh: Warehouse, new_facts: DataFrame) -> None:
     """Bring the stored daily summary up to date with rows just added to the fact.
 
