@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = _fold("doc_id", 5) == 0
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit(docs, labels.where(~held_out))
     return score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

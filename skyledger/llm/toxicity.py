@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS  # rows of the embedding table
 ORDERS = (3, 4, 5, 6)  # characters of a subword, word edges included
+HARMLESS = -7.0  # bias, and so the logit of every text, where nothing could be learned
 SPAN_WORDS = 8  # words whose subwords are averaged together
 
 
@@ -62,12 +63,15 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 8, epochs: int
     A text is judged by its most toxic span, so in every epoch that span alone
     stands for it.  Returned are the embeddings already multiplied by the
     softmax weights: one number for each subword.
+
+    Without texts of both labels there is nothing to tell them apart by, and no
+    text is called toxic.
     """
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, dimensions))
     softmax, bias, seen = rng.normal(0, 0.3, dimensions), -1.0, np.full(BUCKETS, 1e-8)
     if len(set(labels.tolist())) < 2:
-        return np.zeros(BUCKETS), float(labels.sum() * 2 - 1) if len(labels) else 0.0
+        return np.zeros(BUCKETS), HARMLESS
     known, rows, size, owner = alphanumeric_table(), [], [], []
     for i, text in enumerate(texts):
         r, s = subwords(text, known)
@@ -75,8 +79,8 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 8, epochs: int
             rows.append(r[np.argsort(s, kind="stable")])
             size.append(np.unique(s, return_counts=True)[1])
             owner.append(np.full(len(size[-1]), i))
-    if not rows:
-        return np.zeros(BUCKETS), 0.0
+    if len({labels[of[0]] for of in owner}) < 2:
+        return np.zeros(BUCKETS), HARMLESS
     rows, size, owner = map(np.concatenate, (rows, size, owner))
     start = np.concatenate([[0], np.cumsum(size)])
     first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
@@ -104,16 +108,23 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 8, epochs: int
     return table @ softmax, float(bias)
 
 
-def fit(labelled: DataFrame, texts_per_class: int = 1000, seed: int = 3) -> tuple[np.ndarray, float]:
-    """Train on a random sample of about `texts_per_class` rows of each label.
+def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 1000, seed: int = 3,
+        id_col: str = "doc_id") -> tuple[np.ndarray, float]:
+    """Train on a random sample of about `texts_per_class` documents of each label.
 
-    `labelled` has text and toxic; rows with a NULL label teach nothing.
+    `labels` has the documents' ids and toxic; rows with a NULL label teach
+    nothing.  The sample is drawn from the labels, by a hash of the id, so that
+    only its own texts are fetched.
     """
-    rows = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    count = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    sample = rows.sampleBy("toxic", {k: min(1.0, texts_per_class / n) for k, n in count.items()},
-                           seed).collect()
-    return train([r["text"] for r in sample], np.array([r["toxic"] for r in sample]))
+    known = labels.where("toxic IS NOT NULL").select(id_col, F.col("toxic").cast("int").alias("toxic")).distinct()
+    count = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if len(count) < 2:
+        return train([], np.zeros(0))
+    share = F.create_map(*[F.lit(x) for k, n in count.items() for x in (k, min(1.0, texts_per_class / n))])
+    drawn = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 30)) < share[F.col("toxic")] * (1 << 30)
+    rows = docs.select(id_col, "text").join(F.broadcast(known.where(drawn)), id_col).collect()
+    rows.sort(key=lambda r: (r[id_col], r["text"] or ""))
+    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float],

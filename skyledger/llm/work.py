@@ -19,7 +19,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{folder}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PATHS[id(table)] = (table, path)
+    return table
+
+
+_PATHS: dict[int, tuple[DataFrame, str]] = {}  # where the tables that this process stored lie
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned, once nothing will read them any more."""
+    for table in tables:
+        _, path = _PATHS.pop(id(table))
+        spark = table.sparkSession
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
 
 
 def with_fixed(df: DataFrame, name: str, value: Column) -> DataFrame:
