@@ -25,8 +25,8 @@ def slotted_words(text: Column) -> Column:
     A name is a capitalised word that does not open a line or sentence, an opening
     word one that does; a unit follows a number.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
-    marked = F.regexp_replace(marked, rf"(?<![\p{{L}}\p{{N}}{NAME}])(?=\p{{Lu}}\p{{Ll}})", OPENING)
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:] )", NAME)
+    marked = F.regexp_replace(marked, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", OPENING)
     marked = F.regexp_replace(marked, r"\p{N}+(?:[.,]\p{N}+)*", f" {NUMBER}$0 ")
     marked = F.regexp_replace(marked, rf"({NUMBER}\S+ +)(?=(?:{UNITS})\b)", f"$1{UNIT}")
     words = F.split(F.lower(marked),
