@@ -501,31 +501,32 @@ def full_history_backfill(spark: SparkSession, root: str, in_place: bool = False
     return refresh_plan.refresh_warehouse(spark, out.root, None)
 
 
-def mart_rebuild(spark: SparkSession, root: str) -> DataFrame:
+def mart_rebuild(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Rebuild the three marts from the fact; returns their row counts."""
     src = open_warehouse(spark, root)
-    out = Warehouse(spark, work_path(spark, "mart_rebuild"))
+    out = _work_warehouse(spark, root, "mart_rebuild", [], in_place)
     refresh_plan.rebuild_marts(out, src.read("fact_weather_observation"))
     return refresh_plan.table_counts(out, refresh_plan.MART_TABLES)
 
 
-def incremental_daily_refresh(spark: SparkSession, root: str,
-                              day: date | None = None) -> DataFrame:
+def incremental_daily_refresh(spark: SparkSession, root: str, day: date | None = None,
+                              in_place: bool = False) -> DataFrame:
     """Fact load for the day, then only the touched daily partitions rewritten."""
     src = open_warehouse(spark, root)
     the_day = _day(src, day)
     out = _work_warehouse(spark, root, "incremental_daily",
-                          ["current_weather", "dim_city", "fact_weather_observation"])
-    out.replace("fact_weather_daily", marts.daily_summary(out.read("fact_weather_observation")),
-                partition_by=["date"], sort_within=["city_id"])
+                          ["current_weather", "dim_city", "fact_weather_observation"], in_place)
+    if not out.exists("fact_weather_daily"):
+        out.replace("fact_weather_daily", marts.daily_summary(out.read("fact_weather_observation")),
+                    partition_by=["date"], sort_within=["city_id"])
     refresh_plan.load_facts_incrementally(out, the_day)
     return out.read("fact_weather_daily")
 
 
-def raw_payload_archive(spark: SparkSession, root: str) -> DataFrame:
+def raw_payload_archive(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Archive the landed payloads by requested city, run date and hour; read it back."""
     src = open_warehouse(spark, root)
-    path = work_path(spark, "raw_archive")
+    path = _work_warehouse(spark, root, "raw_archive", [], in_place).path("raw_payload_archive")
     archive_src.archive_payloads(spark, _payloads(src), path)
     return archive_src.read_archive(spark, path).select("city", "body", "run_date", "run_hour")
 
@@ -537,12 +538,17 @@ def jsonl_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("payload_id", "line")
 
 
-def staging_rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archive the payloads, then rebuild staging from the archive alone."""
+def staging_rebuild_from_archive(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Rebuild staging from the raw archive alone; returns it.
+
+    In place, the warehouse's own archive is replayed into its staging table,
+    which may be lost; else the landed payloads are archived first.
+    """
     src = open_warehouse(spark, root)
-    out = Warehouse(spark, work_path(spark, "staging_rebuild"))
-    archive_src.archive_payloads(spark, _payloads(src), out.path("raw_payload_archive"))
-    replay = archive_src.archived_payloads(
-        archive_src.read_archive(spark, out.path("raw_payload_archive")))
-    ingest_plan.merge_into_staging(out, payload_ops.flatten_payloads(replay))
+    out = _work_warehouse(spark, root, "staging_rebuild", [], in_place)
+    archive = out.path("raw_payload_archive")
+    if not in_place:
+        archive_src.archive_payloads(spark, _payloads(src), archive)
+    replay = archive_src.archived_payloads(archive_src.read_archive(spark, archive))
+    ingest_plan.merge_into_staging(out, payload_ops.flatten_payloads(replay), skip_stored_unkeyed=in_place)
     return out.read("current_weather")

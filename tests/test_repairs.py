@@ -134,3 +134,20 @@ def test_a_roster_run_survives_failing_cities(spark, scratch):
     assert {(r["requested_city"], r["reject_reason"]) for r in wh.read("rejected_payloads").collect()} == {
         ("B", "not_json"), ("C", "fetch_failed"), ("D", "fetch_failed")}
     assert wh.read("fact_weather_daily").count() == 1
+
+
+def test_archive_staging_and_marts_are_written_in_place(spark, scratch):
+    write(spark, scratch, "weather_payloads", [
+        {"payload_id": i, "requested_city": c, "run_hour": NOON, "landed_at": NOON, "source_file": c,
+         "layout": "jsonl", "http_status": 200, "body": response(c)} for i, c in enumerate("AB")])
+    write(spark, scratch, "dim_city", [{"city_id": 1, "city_name": "A", "country": "NP"}])
+    write(spark, scratch, "fact_weather_observation", [fact("old", 1, -24, 4.0)])
+    wh = Warehouse(spark, scratch)
+    jobs.raw_payload_archive(spark, scratch, in_place=True)
+    for _ in range(2):
+        jobs.staging_rebuild_from_archive(spark, scratch, in_place=True)
+        assert sorted(r["city_name"] for r in wh.read("current_weather").collect()) == ["A", "B"]
+    jobs.mart_rebuild(spark, scratch, in_place=True)
+    assert [r["avg_temperature"] for r in wh.read("fact_weather_daily").collect()] == [4.0]
+    jobs.incremental_daily_refresh(spark, scratch, date(2026, 3, 1), in_place=True)
+    assert sorted(r["avg_temperature"] for r in wh.read("fact_weather_daily").collect()) == [1.5, 4.0]
