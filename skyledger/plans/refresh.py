@@ -1,11 +1,11 @@
 """Warehouse refresh: dimensions, fact and bridge for some ingestion days,
-then the daily summary and the two marts rebuilt from the whole fact.
+then the daily summary and the two marts, from the first date that changed.
 
 Each step writes its table before the next reads it, so the steps exchange
 data only through tables, and every intermediate that is written over its
 own source is first materialised in the checkpoint folder.  Running a
 refresh twice for the same days changes nothing: the dimensions merge, the
-fact and bridge only gain rows they lack, and the marts are replaced.
+fact and bridge only gain rows they lack, and the marts are recomputed.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from skyledger.sources.tables import Warehouse, materialize, overwrite_partition
 
 STAR_TABLES = ["dim_city", "dim_weather_condition", "fact_weather_observation",
                "bridge_observation_weather"]
-MART_TABLES = ["fact_weather_daily", "mart_weather_7day", "mart_weather_trend"]
+WINDOW_MARTS = {"mart_weather_7day": marts.rolling_7day, "mart_weather_trend": marts.temperature_trend}
+MART_TABLES = ["fact_weather_daily", *WINDOW_MARTS]
 
 
 def table_counts(wh: Warehouse, names: list[str]) -> DataFrame:
@@ -68,8 +69,24 @@ def rebuild_window_marts(wh: Warehouse) -> None:
     """Replace the rolling and trend marts from the stored daily summary
     (one row per city and day, far smaller than the fact)."""
     daily = wh.read("fact_weather_daily")
-    wh.replace("mart_weather_7day", marts.rolling_7day(daily))
-    wh.replace("mart_weather_trend", marts.temperature_trend(daily))
+    for name, mart in WINDOW_MARTS.items():
+        wh.replace_months(name, mart(daily))
+
+
+def refresh_window_marts(wh: Warehouse, dates: list[date]) -> None:
+    """Recompute the rolling and trend marts from the month of the first of ``dates`` on.
+
+    A changed day alters rows of its city on later dates only.  Each city's last
+    six rows before that month complete its first windows; what is stored for
+    earlier months stays as it is.  A mart without months is rebuilt whole.
+    """
+    if not all(wh.has_months(name) for name in WINDOW_MARTS):
+        rebuild_window_marts(wh)
+    elif dates:
+        start = min(dates).replace(day=1)
+        daily = marts.rows_from(wh.read("fact_weather_daily"), start)
+        for name, mart in WINDOW_MARTS.items():
+            wh.write_months(name, mart(daily).where(F.col("date") >= F.lit(start)))
 
 
 def rebuild_marts(wh: Warehouse, fact: DataFrame | None = None) -> None:
@@ -88,7 +105,8 @@ def refresh_warehouse(spark: SparkSession, root: str, days,
 
     The fact only gains rows, so once a daily summary exists it is brought up
     to date by rewriting the partitions of the observation dates staged on those
-    days; the result is the summary of the whole fact either way.  Without a
+    days, and the window marts from there on; the result is that of the whole
+    fact either way.  Without a
     stored summary (or with ``incremental_marts=False``) it is rebuilt from the
     whole fact.
     """
@@ -99,7 +117,7 @@ def refresh_warehouse(spark: SparkSession, root: str, days,
     dates = load_star(wh, days)
     if incremental_marts and days is not None and wh.exists("fact_weather_daily"):
         refresh_daily(wh, dates)
-        rebuild_window_marts(wh)
+        refresh_window_marts(wh, dates)
     else:
         rebuild_marts(wh)
     return table_counts(wh, STAR_TABLES + MART_TABLES)

@@ -22,6 +22,7 @@ from skyledger.session import checkpoint_root
 DATE_PARTITIONED = {"current_weather": "observation_time",
                     "fact_weather_observation": "observation_time"}
 DATE_PARTITION_COLUMN = "observation_date"
+MONTH_PARTITION_COLUMN = "month"  # of the marts whose rows depend on earlier dates
 
 
 def table_path(root: str, name: str) -> str:
@@ -224,6 +225,25 @@ class Warehouse:
          .partitionBy(DATE_PARTITION_COLUMN).parquet(self.path(name)))
         self._layout[name] = True
 
+    def has_months(self, name: str) -> bool:
+        """The table is stored in one partition per month of its ``date``."""
+        return any(n.startswith(f"{MONTH_PARTITION_COLUMN}=")
+                   for n in _listing(self.spark, self.path(name)) or [])
+
+    def replace_months(self, name: str, df: DataFrame) -> None:
+        """Replace a table that has a ``date``, in one partition per month."""
+        replace_table(self._with_month(name, df), self.path(name), [MONTH_PARTITION_COLUMN],
+                      ["city_id", "date"])
+
+    def write_months(self, name: str, df: DataFrame) -> None:
+        """Rewrite the months present in ``df``, whole months of the table."""
+        overwrite_partitions(self._with_month(name, df), self.path(name), [MONTH_PARTITION_COLUMN],
+                             ["city_id", "date"])
+
+    @staticmethod
+    def _with_month(name: str, df: DataFrame) -> DataFrame:
+        return df.select(*TABLES[name].names, F.trunc("date", "month").alias(MONTH_PARTITION_COLUMN))
+
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name))
 

@@ -1,6 +1,7 @@
 """Merges, writes and pipelines, checked against brute force and round trips."""
 
 import json
+import pathlib
 from collections import Counter
 from datetime import date, datetime
 
@@ -12,8 +13,8 @@ from skyledger.operators import marts
 from skyledger.operators import payloads as PL
 from skyledger.operators import staging as ST
 from skyledger.plans import refresh as R
-from skyledger.schemas import (CURRENT_WEATHER, STAGING_COLUMNS, STAGING_KEPT, STAGING_KEY,
-                               WEATHER_PAYLOADS)
+from skyledger.schemas import (CURRENT_WEATHER, FACT_WEATHER_DAILY, STAGING_COLUMNS, STAGING_KEPT,
+                               STAGING_KEY, WEATHER_PAYLOADS)
 from skyledger.sources import archive as A
 from skyledger.sources import snapshot as S
 from skyledger.sources.tables import Warehouse, bootstrap_warehouse
@@ -215,6 +216,32 @@ def test_incremental_marts_equal_full_rebuild(spark, scratch):
             [tuple(r) for r in want.select(*got.columns).collect()]), name
 
 
+def test_refresh_leaves_earlier_months_of_the_marts(spark, scratch):
+    """A late day of March changes later rows, but no file of February."""
+    wh = Warehouse(spark, scratch)
+    days = [date(2026, 1, 5 * i) for i in range(1, 7)] + [
+        date(2026, 2, 3), date(2026, 2, 20), date(2026, 3, 9), date(2026, 3, 11), date(2026, 4, 2), None]
+
+    def daily(late):
+        rows = [(city, day, float(city * 10 + i)) for city in (1, 2) for i, day in enumerate(days)]
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_WEATHER_DAILY[3:]]
+        return spark.createDataFrame(rows + late, "city_id long, date date, avg_temperature double").select("*", *blank)
+
+    def files(month):
+        return {p.name for t in R.WINDOW_MARTS for p in pathlib.Path(wh.path(t), f"month={month}").iterdir()}
+
+    wh.replace("fact_weather_daily", daily([]), ["date"])
+    R.refresh_window_marts(wh, [])
+    old = {m: files(m) for m in ("2026-02-01", "2026-03-01", "2026-04-01")}
+    late = date(2026, 3, 10)
+    wh.replace("fact_weather_daily", daily([(1, late, 99.0)]), ["date"])
+    R.refresh_window_marts(wh, [late])
+    for name, mart in R.WINDOW_MARTS.items():
+        got, want = wh.read(name), mart(wh.read("fact_weather_daily"))
+        assert normalise(map(tuple, got.collect())) == normalise(map(tuple, want.select(*got.columns).collect()))
+    assert [old[m] == files(m) for m in old] == [True, False, False]
+
+
 def test_hourly_ingest_twice_changes_nothing(spark, scratch):
     from skyledger.plans.ingest import ingest_payloads
     names = ["current_weather", "dim_city", "dim_weather_condition",
