@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import utc_date
-from skyledger.operators import analytics, climate, grouping, marts, quality, reports, staging, warehouse
+from skyledger.operators import (analytics, climate, grouping, marts, neighbours, quality, reports, series,
+                                 staging, warehouse)
 from skyledger.operators import payloads as payload_ops
 from skyledger.operators.joins import bounded_broadcast
 from skyledger.plans import catch_up as catch_up_plan
@@ -112,6 +113,27 @@ def historical_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.historical_trend(_daily(open_warehouse(spark, root)))
 
 
+def hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature, humidity and pressure per city at every full hour, gaps interpolated."""
+    return series.hourly_series(open_warehouse(spark, root).read("fact_weather_observation"))
+
+
+def temperature_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Heat waves and cold spells per city, against the city's own usual extremes."""
+    return series.temperature_spells(_daily(open_warehouse(spark, root)))
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per city one day ahead, with a back-test over the last 28 days."""
+    return series.temperature_forecast(_daily(open_warehouse(spark, root)))
+
+
+def neighbour_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per city beside that of its five nearest cities."""
+    wh = open_warehouse(spark, root)
+    return neighbours.neighbour_comparison(wh.read("fact_weather_observation"), wh.read("dim_city"))
+
+
 def monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean monthly temperature per city over single observations."""
     return analytics.monthly_temperature(
