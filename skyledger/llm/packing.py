@@ -56,7 +56,11 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     under t; the second rounds to multiples of capacity / k.  Either maps every
     feasible bin to one of size at most `capacity`.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    return bound_of_counts(np.bincount(lengths, minlength=capacity + 1), capacity)
+
+
+def bound_of_counts(counts: np.ndarray, capacity: int) -> int:
+    """The lower bound for `counts[n]` items of each length n."""
     sizes = np.arange(capacity + 1)
     best = 0.0
     for t in range(capacity // 2 + 1):
@@ -92,44 +96,54 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def repack(group: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Best-fit packing of one group of items, or its old bins if they are as few.
 
-    Adds each bin's free room and the group's gap: bins used above the bound.
+    A group whose old bins meet its lower bound is certified and keeps them.  Adds
+    each bin's free room.
     """
-    bins = best_fit_decreasing(group["length"].to_numpy(), capacity)
-    if bins.max() + 1 < group["bin"].nunique():
-        first = pd.Series(group["item"].to_numpy()).groupby(bins).transform("min")
-        group = group.assign(bin=first.to_numpy())
-    room = capacity - group.groupby("bin")["length"].transform("sum")
-    gap = group["bin"].nunique() - lower_bound(group["length"].to_numpy(), capacity)
-    return group[["item", "length", "bin"]].assign(room=room, gap=gap)
-
-
-def pack(pieces: DataFrame, capacity: int = 1024, rounds: int = 4, items_per_group: int = 50_000,
-         least_groups: int = 24) -> DataFrame:
+    lengths, old = group["length"].to_numpy(), group["bin"].nunique()
+    if old > lower_bound(lengths, capacity):
+        bins = best_fit_decreasing(lengths, capacity)
+        if bins.max() + 1 < old:
+            first = pd.Series(group["item"].to_numpy()).groupby(bins).transform("min")
+            group = group.assign(bin=first.to_numpy())
+    return group[["item", "length", "bin"]].assign(
+        room=capacity - group.groupby("bin")["length"].transform("sum"))
+
+
+def pack(pieces: DataFrame, capacity: int = 1024, items_per_group: int = 50_000, least_groups: int = 24,
+         least_gain: float = 0.001) -> DataFrame:
     """Add sequence_id and offset to pieces of at most `capacity` ids, in as few sequences as it can.
 
     Full pieces are sequences of their own.  The rest are packed best-fit
-    decreasing in random groups.  A group whose bin count meets its lower bound
-    is certified and stays.  The others keep their full bins and exchange the
-    rest, whole bins at a time, and are packed again; no round can need more
-    sequences than the one before.  Rounds end when all groups are certified.
+    decreasing in random groups.  Full bins then stay; the others exchange their
+    items, whole bins at a time, in new and fewer groups, and are packed again; no
+    round can need more sequences than the one before.  Rounds end when the
+    lower bound of the whole table certifies the number of bins, when one group
+    held all open bins, or when an exchange saved under `least_gain` of the bins.
     """
     numbered = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     items = numbered.where(F.col("length") < capacity).select(
         "item", "length", F.col("item").alias("bin"))
-    final = []
-    for turn in range(rounds):
-        n = items.count()
-        if not n:
-            break
-        groups = max(least_groups, -(-n // items_per_group))
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in items.groupBy("length").count().collect():  # at most `capacity` rows
+        counts[length] = n
+    bound, n = bound_of_counts(counts, capacity), int(counts.sum())
+    final, full, last, turn = [], 0, n, 0
+    groups = max(least_groups, -(-n // items_per_group))
+    while n:
         packed = stored(items.groupBy(F.pmod(F.xxhash64("bin", F.lit(turn)), F.lit(groups)).alias("g"))
                         .applyInPandas(lambda group: repack(group, capacity),
-                                       "item long, length long, bin long, room long, gap long"), "bins")
-        again = (F.col("gap") > 0) & (F.col("room") > 0)
-        if turn == rounds - 1:
-            again = F.lit(False)
-        final.append(packed.where(~again).select("item", "bin"))
-        items = packed.where(again).select("item", "length", "bin")
+                                       "item long, length long, bin long, room long"), "bins")
+        is_open, names_bin = F.col("room") > 0, F.col("item") == F.col("bin")  # one item names its bin
+        n, bins, closed = packed.agg(F.count_if(is_open), F.count_if(names_bin),
+                                     F.count_if(names_bin & ~is_open)).first()
+        total = full + bins
+        if total <= bound or groups == 1 or turn and last - total < least_gain * total:
+            final.append(packed.select("item", "bin"))
+            break
+        final.append(packed.where(~is_open).select("item", "bin"))
+        items = packed.where(is_open).select("item", "length", "bin")
+        full, last, turn = full + closed, total, turn + 1
+        groups = -(-n // items_per_group)
     placed = numbered.where(F.col("length") >= capacity).select("item", F.col("item").alias("bin"))
     for part in final:
         placed = placed.unionByName(part)
