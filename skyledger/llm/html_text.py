@@ -6,6 +6,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*>?"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that stay within a line of text, and elements without content.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -28,12 +29,21 @@ ASIDE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "consent cookie cookies disqus footer login masthead menu modal nav navbar navigation "
                   "newsletter notice notification popup promo related search share sharing sidebar social "
                   "sponsor sponsored subscribe toolbar widget".split())
+# A class with one of these tells what surrounds an element or how it is shown, as in "has-sidebar" or "nav-open".
+STATE_WORDS = set("active closed enabled has layout no open opened with without".split())
 MAIN_TAGS = {"article", "main"}
 
 LEAST_IMPORTANCE = 0.5
 STYLE_SHARE = 0.1  # of an element's importance, what the variety of its layout decides
 
 
+@lru_cache(maxsize=4096)
+def _naming_words(names: str) -> frozenset[str]:
+    """Words of an element's classes, id and role that say what it is."""
+    parts = [set(re.split(r"[^a-z]+", name)) for name in names.split()]
+    return frozenset().union(*[p for p in parts if not p & STATE_WORDS])
+
+
 def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     """Blocks of a page in order: path of elements, whether in an article, and text.
 
@@ -69,7 +79,7 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str]]:
                 stack.pop()
             _, path, main, out = stack[-1] if stack else ("", "", False, False)
             names = re.sub(r"\d+", "", " ".join(map("".join, NAMED.findall(token[4])))).lower()
-            words = set(re.split(r"[^a-z]+", names)) if names else set()
+            words = _naming_words(names)
             main = main or tag in MAIN_TAGS
             out = (out or tag in ASIDE_TAGS or tag not in ("html", "body") and bool(words & ASIDE_WORDS)
                    or not main and (tag == "header" or "header" in words))
