@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVELS = (1, 4, 16)  # segments per vector, coarse to fine
+PAIRS_AT_ONCE = 1 << 21  # query-row pairs whose bounds a task holds in memory
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
@@ -95,10 +96,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids = asking["id"].to_numpy()
-        q, found, score = best_in_block(np.stack(asking["v"]), ids, np.stack(held["v"]),
-                                        held["id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": ids[q], "vec_id": found, "score": score.astype("int64")})
+        rows, row_ids = np.stack(held["v"]), held["id"].to_numpy()
+        step, parts = max(1, PAIRS_AT_ONCE // len(rows)), []
+        for start in range(0, len(asking), step):
+            part = asking.iloc[start:start + step]
+            ids = part["id"].to_numpy()
+            q, found, score = best_in_block(np.stack(part["v"]), ids, rows, row_ids, k)
+            parts.append(pd.DataFrame({"query_id": ids[q], "vec_id": found, "score": score.astype("int64")}))
+        return pd.concat(parts)
 
     keys = ["dim", "qb", "rb"]
     found = queries.groupBy(keys).cogroup(rows.groupBy(keys)).applyInPandas(
