@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from skyledger.operators import analytics, marts
-from skyledger.schemas import FACT_WEATHER_OBSERVATION
+from skyledger.schemas import DIM_CITY, FACT_WEATHER_OBSERVATION
 
 
 def _fact(spark):
@@ -76,6 +76,32 @@ def test_untimed_rows_form_a_null_day_first(spark):
     assert trend[date(2026, 3, 1)]["temperature_trend"] == "INCREASING"
 
 
+def test_change_and_departure_of_each_day(spark):
+    daily = marts.daily_summary(_fact(spark))
+    delta = {(r["city_id"], r["date"]): r["temperature_delta"] for r in marts.temperature_delta(daily).collect()}
+    days = [date(2026, 3, d) for d in sorted(EXPECTED)]
+    assert [delta[1, d] for d in days] == [None, 2.0, 0.0, -6.0, 2.0, 2.0, 2.0, 5.0, None, None]
+    assert (delta[1, date(2026, 4, 1)], delta[2, None], delta[2, date(2026, 3, 1)]) == (13.0, None, 15.0)
+    off = {(r["city_id"], r["date"]): r["anomaly"] for r in marts.temperature_anomaly(daily).collect()}
+    assert [off[1, days[i]] for i in (0, 1, 3, 6, 7, 8)] == [0.0, 1.0, -4.0, 2.0, 6.0, None]
+    assert off[2, date(2026, 3, 1)] == 7.5 and (2, None) not in off
+
+
+def test_hottest_days_order_ties_by_city_and_date(spark):
+    got = marts.hottest_city_days(marts.daily_summary(_fact(spark)), 5).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 1, date(2026, 4, 1), 20.0), (2, 2, date(2026, 3, 1), 20.0), (3, 1, date(2026, 3, 9), 19.0),
+        (4, 1, date(2026, 3, 2), 14.0), (5, 1, date(2026, 3, 3), 14.0)]
+
+
+def test_dashboard_rows_of_known_cities(spark):
+    cities = spark.createDataFrame([(1, "Alpha", "NP", 27.5, 85.0, 0), (3, "Beta", "IN", 20.0, 80.0, 0)], DIM_CITY)
+    rows = {r["date"]: tuple(r) for r in marts.dashboard(marts.daily_summary(_fact(spark)), cities).collect()}
+    assert len(rows) == 11 and {r[0] for r in rows.values()} == {1}
+    assert rows[date(2026, 3, 5)] == (1, date(2026, 3, 5), "Alpha", "NP", 8.0, 7.0, 9.0, 50.0, 1, 12.0, "DECREASING")
+    assert rows[date(2026, 3, 1)][-2:] == (12.0, None)
+
+
 def test_monthly_means_over_observations(spark):
     got = {(r["city_id"], r["month"]): (r["avg_temperature"], r["observation_count"])
            for r in analytics.monthly_temperature(_fact(spark)).collect()}

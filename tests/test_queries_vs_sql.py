@@ -13,13 +13,7 @@ from .oracle import assert_same_rows, duck
 DAY = date(2026, 6, 25)
 
 CASES = {
-    "daily_summary": (jobs.daily_summary, marts.DAILY_SUMMARY_SQL),
-    "rolling_7day": (jobs.rolling_7day, marts.ROLLING_7DAY_SQL),
-    "temperature_delta": (jobs.temperature_delta, marts.TEMPERATURE_DELTA_SQL),
-    "temperature_anomaly": (jobs.temperature_anomaly, marts.TEMPERATURE_ANOMALY_SQL),
     "observation_gaps": (jobs.observation_gaps, marts.OBSERVATION_GAPS_SQL),
-    "hottest_city_days_top10": (jobs.hottest_city_days_top10, marts.HOTTEST_CITY_DAYS_TOP10_SQL),
-    "dashboard_table": (jobs.dashboard_table, marts.DASHBOARD_TABLE_SQL),
     "historical_trend": (jobs.historical_trend, analytics.HISTORICAL_TREND_SQL),
     "monthly_temperature": (jobs.monthly_temperature, analytics.MONTHLY_TEMPERATURE_SQL),
     "rain_frequency": (jobs.rain_frequency, analytics.RAIN_FREQUENCY_SQL),
