@@ -501,6 +501,23 @@ def warehouse_catch_up(spark: SparkSession, root: str, in_place: bool = False) -
     return out.read("fact_weather_daily")
 
 
+def dashboard_changes(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Catch up, then list the dashboard rows that are new or altered since."""
+    before = materialize(dashboard_table(spark, root))
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "dashboard_changes", WAREHOUSE_TABLES, in_place)
+    catch_up_plan.catch_up(spark, _payloads(src), out.root)
+    return marts.dashboard_changes(before, marts.dashboard(out.read("fact_weather_daily"), out.read("dim_city")))
+
+
+def link_all_conditions(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
+    """Catch up, then link observations to every condition their response names; returns the new pairs."""
+    src = open_warehouse(spark, root)
+    out = _work_warehouse(spark, root, "all_conditions", WAREHOUSE_TABLES, in_place)
+    catch_up_plan.catch_up(spark, _payloads(src), out.root)
+    return catch_up_plan.link_all_conditions(spark, _payloads(src), out.root)
+
+
 def apply_corrections(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Give loaded observations their corrected staged measures; returns the daily mart."""
     out = _work_warehouse(spark, root, "corrections",

@@ -147,6 +147,31 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
     return loaded_rows(classify_payloads(payloads))
 
 
+def named_conditions(payloads: DataFrame) -> DataFrame:
+    """Every weather condition that a loadable response names, in staging columns.
+
+    One row per element of the response's weather array whose id is an integer.
+    Of the responses for one city and observation time only the latest landed
+    counts, ties to the largest payload id.
+    """
+    decoded = decode_payloads(payloads)
+    doc = F.col("_f")
+    reason = reject_reason(doc, F.col("is_json"), F.col("http_status"), F.col("body"))
+    element = F.transform(doc.getField("weather"), lambda w: F.struct(
+        F.when(P.integer_ok(w["id"]), P.as_type(w["id"], "bigint")).alias("weather_id"),
+        *[P.as_type(w[name], "string").alias(f"weather_{name}") for name in ("main", "description", "icon")]))
+    keys = ["city_name", "country", "observation_time"]
+    responses = decoded.select(
+        "payload_id", "landed_at", reason.alias("reject_reason"), element.alias("conditions"),
+        *[_field(doc, path, kind).alias(name) for name, path, kind in FIELDS if name in keys])
+    latest = F.max(F.struct("landed_at", "payload_id", "conditions")).alias("_v")
+    return (keep_where(responses, F.col("reject_reason").isNull(),
+                       [*keys, "landed_at", "payload_id", "conditions"])
+            .dropna(subset=keys).groupBy(*keys).agg(latest)
+            .select(*keys, F.col("_v.landed_at").alias("ingestion_timestamp"), F.inline("_v.conditions"))
+            .where("weather_id IS NOT NULL"))
+
+
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     return rejected_rows(classify_payloads(payloads)).drop("source_file")
 

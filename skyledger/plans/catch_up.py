@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import on_utc_days, utc_date
-from skyledger.operators.payloads import loaded_rows
+from skyledger.operators import warehouse
+from skyledger.operators.payloads import loaded_rows, named_conditions
 from skyledger.plans.ingest import accept_payloads, merge_into_staging
 from skyledger.plans.refresh import refresh_warehouse
 from skyledger.session import configure_session
-from skyledger.sources.tables import Warehouse
+from skyledger.sources.tables import Warehouse, materialize
 
 
 def catch_up(spark: SparkSession, payloads: DataFrame, root: str) -> dict[date, tuple[int, int]]:
@@ -39,3 +40,23 @@ def catch_up(spark: SparkSession, payloads: DataFrame, root: str) -> dict[date,
         merged[day] = merge_into_staging(wh, batch.where(on_utc_days(landed, day)), skip_stored_unkeyed=True)
         refresh_warehouse(spark, root, day)
     return merged
+
+
+def link_all_conditions(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
+    """Link stored observations to every condition that their response names, not only the first.
+
+    Staging keeps one condition per observation, so the others are read from the
+    responses again.  Returns the pairs that the bridge gained; a second run
+    adds none.
+    """
+    configure_session(spark)
+    wh = Warehouse(spark, root)
+    named = materialize(named_conditions(payloads))
+    wh.append("dim_weather_condition",
+              materialize(warehouse.new_conditions(wh.read("dim_weather_condition"), named)))
+    dates = [r[0] for r in named.select(utc_date(F.col("observation_time"))).distinct().collect()]
+    pairs = materialize(warehouse.new_bridge_pairs(
+        wh.read("bridge_observation_weather"), named, wh.read("dim_city"),
+        wh.read("fact_weather_observation", dates), None))
+    wh.append("bridge_observation_weather", pairs)
+    return pairs

@@ -34,19 +34,13 @@ def fact(key, city_id, hour, temperature):
 
 
 def test_catch_up_builds_on_the_day_before_and_can_be_repeated(spark, scratch):
-    def payload(i, hours, name, minutes, degrees):
-        main = json.loads(response(name))["main"] | {"temp": degrees}
-        return {"payload_id": i, "requested_city": name, "run_hour": NOON, "landed_at": NOON + timedelta(hours=hours),
-                "source_file": f"f{i}", "layout": "jsonl", "http_status": 200,
-                "body": response(name, minutes, main=main)}
-
     for name in ("dim_city", "dim_weather_condition", "fact_weather_observation", "bridge_observation_weather"):
         write(spark, scratch, name, [])
     write(spark, scratch, "current_weather", [staged("Old", -200, 1.0, -200)])
     write(spark, scratch, "weather_payloads", [
-        payload(1, 0, "A", 0, 1.0), payload(2, 1, "A", 0, 3.0), payload(3, 1, "A", 60, 5.0),
-        payload(4, 24, "A", 0, 9.0), payload(5, 25, "B", 24 * 60, 7.0),
-        payload(6, 25, "B", 0, 2.0) | {"body": "{cut"}])
+        landed(1, 0, "A", 0, 1.0), landed(2, 1, "A", 0, 3.0), landed(3, 1, "A", 60, 5.0),
+        landed(4, 24, "A", 0, 9.0), landed(5, 25, "B", 24 * 60, 7.0),
+        landed(6, 25, "B", 0, 2.0) | {"body": "{cut"}])
     want = [("A", date(2026, 3, 1), 4.0, 2), ("B", date(2026, 3, 2), 7.0, 1)]
     wh = Warehouse(spark, scratch)
     for _ in range(2):
@@ -58,6 +52,57 @@ def test_catch_up_builds_on_the_day_before_and_can_be_repeated(spark, scratch):
         assert wh.read("rejected_payloads").count() == 1 and wh.read("bridge_observation_weather").count() == 3
 
 
+def landed(i, hours, name, minutes, degrees, **extra):
+    """A response that landed `hours` after noon, for an observation `minutes` after noon."""
+    main = json.loads(response(name))["main"] | {"temp": degrees}
+    return {"payload_id": i, "requested_city": name, "run_hour": NOON, "landed_at": NOON + timedelta(hours=hours),
+            "source_file": f"f{i}", "layout": "jsonl", "http_status": 200,
+            "body": response(name, minutes, main=main, **extra)}
+
+
+def test_dashboards_get_only_new_and_altered_rows(spark, scratch):
+    write(spark, scratch, "dim_city", [{"city_id": 1, "city_name": "A", "country": "NP"},
+                                       {"city_id": 2, "city_name": "B", "country": "NP"}])
+    write(spark, scratch, "fact_weather_observation", [
+        fact("a", 1, -48, 1.0), fact("b", 1, 24, 4.0), fact("n", 1, None, 0.0), fact("c", 2, 0, 4.0)])
+    for name in ("current_weather", "dim_weather_condition", "bridge_observation_weather"):
+        write(spark, scratch, name, [])
+    # A late reading of 2026-03-01 adds that day; the day after it keeps its mean, but not its trend.
+    write(spark, scratch, "weather_payloads", [landed(1, 30, "A", 0, 6.0)])
+    before = {(r["city_id"], r["date"]): r for r in jobs.dashboard_table(spark, scratch).collect()}
+    changes = jobs.dashboard_changes(spark, scratch, in_place=True).collect()
+    assert {(r["city_id"], r["date"]): (r["change"], r["avg_temperature"], r["temperature_trend"]) for r in changes} == {
+        (1, date(2026, 3, 1)): ("added", 6.0, "INCREASING"), (1, date(2026, 3, 2)): ("changed", 4.0, "DECREASING")}
+    after = {(r["city_id"], r["date"]): r for r in jobs.dashboard_table(spark, scratch).collect()}
+    columns = [c for c in changes[0].asDict() if c != "change"]
+    patched = {k: tuple(r) for k, r in before.items()} | {
+        (r["city_id"], r["date"]): tuple(r[c] for c in columns) for r in changes}
+    assert patched == {k: tuple(r) for k, r in after.items()}
+    assert jobs.dashboard_changes(spark, scratch, in_place=True).count() == 0
+
+
+def test_every_condition_of_a_response_is_linked(spark, scratch):
+    def sky(*ids):
+        return [{"id": i, "main": f"m{i}", "description": "d", "icon": "i"} for i in ids]
+
+    for name in ("dim_city", "dim_weather_condition", "fact_weather_observation", "current_weather",
+                 "bridge_observation_weather"):
+        write(spark, scratch, name, [])
+    write(spark, scratch, "weather_payloads", [
+        landed(1, 0, "A", 0, 1.0, weather=sky(800, 500)), landed(2, 1, "A", 0, 1.0, weather=sky(800, 701, "741", 701)),
+        landed(3, 1, "A", 60, 1.0, weather=sky(800, "fog", None, True) + [{"main": "no id"}]),
+        landed(4, 2, "B", 0, 1.0, weather=sky(600)), landed(5, 2, "B", 60, 1.0, weather=sky("x", 900))])
+    pairs = jobs.link_all_conditions(spark, scratch, in_place=True)
+    wh = Warehouse(spark, scratch)
+    named = pairs.join(wh.read("fact_weather_observation"), "observation_id").join(wh.read("dim_city"), "city_id")
+    assert sorted((r["city_name"], r["observation_time"].hour, r["weather_id"]) for r in named.collect()) == [
+        ("A", 12, 701), ("A", 12, 741)]
+    assert wh.read("bridge_observation_weather").count() == 5
+    assert {r["weather_id"]: r["main"] for r in wh.read("dim_weather_condition").collect()} == {
+        i: f"m{i}" for i in (600, 701, 741, 800)}
+    assert jobs.link_all_conditions(spark, scratch, in_place=True).count() == 0
+
+
 def test_corrections_reach_fact_and_marts(spark, scratch):
     write(spark, scratch, "dim_city", [{"city_id": 1, "city_name": "A", "country": "NP"},
                                        {"city_id": 2, "city_name": "A", "country": "NP"},
