@@ -16,6 +16,7 @@ from skyledger.llm.work import stored
 
 GRAM = 64  # bytes of the substring whose smallest hash names a window
 CHUNK = 1 << 20  # window starts handled at once, so that long texts need little memory
+VERIFIED_AT_ONCE = 1 << 14  # pairs of equal strings compared byte by byte at once
 
 _VALUES, _CHECK_VALUES = byte_values(21), byte_values(22)
 
@@ -46,21 +47,99 @@ def anchored_runs(data: np.ndarray, length: int) -> list[tuple[np.ndarray, ...]]
     return found
 
 
-def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
+class SuffixOrder:
+    """Suffixes of some texts in the order of their first `length` bytes.
+
+    A suffix is the place of its first byte in all texts joined.  Two suffixes
+    are compared by the length of their common extension, found by binary search
+    on hashes of substrings: about log2(length) steps, however much they share.
+    The byte after it decides.
+    """
+
+    def __init__(self, texts: list[bytes], length: int):
+        self.length = length
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        prefix = prefix_hashes(self.data, _VALUES)
+        self.steps = [1 << k for k in reversed(range(length.bit_length()))]
+        self.hashes = [window_hashes(prefix, step) for step in self.steps]
+        sizes = np.array([len(t) for t in texts])
+        ends = np.cumsum(sizes)
+        self.starts = np.concatenate([np.arange(end - size, end - length + 1) for size, end in zip(sizes, ends)])
+
+    def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes of each pair share, `length` at most."""
+        shared = np.zeros(len(a), np.int64)
+        for step, hashes in zip(self.steps, self.hashes):
+            fits = shared + step <= self.length
+            at = np.where(fits, shared, 0)
+            shared += step * (fits & (hashes[a + at] == hashes[b + at]))
+        return shared
+
+    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which suffixes `a` come before their `b`; equal ones do not."""
+        first, second = self.data[a], self.data[b]
+        less = first < second
+        tied = np.flatnonzero(first == second)
+        a, b = a[tied], b[tied]
+        shared = self.common_extension(a, b)
+        more = shared < self.length
+        at = np.where(more, shared, 0)
+        less[tied] = more & (self.data[a + at] < self.data[b + at])
+        return less
+
+    def sort(self, groups: np.ndarray) -> np.ndarray:
+        """Mergesort of the suffixes within each group; `groups` numbers those of `starts`, ascending.
+
+        Runs double in width.  A suffix moves to its rank in its own run plus the
+        number of suffixes of the neighbouring run before it, which a binary
+        search finds, for all suffixes of all runs at once.
+        """
+        order = self.starts.copy()
+        low = np.searchsorted(groups, groups)
+        high = np.searchsorted(groups, groups, "right")
+        place = np.arange(len(order))
+        width = 1
+        while (wide := np.flatnonzero(high - low > width)).size:
+            run = (place[wide] - low[wide]) // width
+            left = run % 2 == 0
+            own = low[wide] + run * width
+            other = np.where(left, own + width, own - width)
+            start = np.minimum(other, high[wide])
+            lo, hi = start.copy(), np.minimum(other + width, high[wide])
+            open_ = np.flatnonzero(lo < hi)
+            while open_.size:
+                middle = (lo[open_] + hi[open_]) // 2
+                mine, theirs, is_left = order[wide[open_]], order[middle], left[open_]
+                # Of equal suffixes those of the left run stay first.
+                ahead = self.before(np.where(is_left, theirs, mine), np.where(is_left, mine, theirs)) == is_left
+                lo[open_] = np.where(ahead, middle + 1, lo[open_])
+                hi[open_] = np.where(ahead, hi[open_], middle)
+                open_ = open_[lo[open_] < hi[open_]]
+            moved = np.minimum(own, np.where(left, own, other)) + (place[wide] - own) + (lo - start)
+            order[moved] = order[wide]
+            width *= 2
+        return order
+
+
+def repeated_starts(texts: list[bytes], length: int, groups: list[int] | None = None) -> list[np.ndarray]:
     """For each text, which windows of `length` bytes start at another place too.
 
-    All suffixes are sorted by the hash of their first `length` bytes, taken from
-    prefix hashes in constant time; neighbours that agree are verified by a
-    second, independent hash.
+    Sorts the suffixes at which windows start; equal windows are then neighbours.
+    Texts of different `groups` (ascending numbers) are known to share no window
+    and are not compared.  Neighbours that agree by hash are verified byte by byte.
     """
-    arrays = [np.frombuffer(t, np.uint8) for t in texts]
-    keys = np.concatenate([window_hashes(prefix_hashes(a, _VALUES), length) for a in arrays])
-    checks = np.concatenate([window_hashes(prefix_hashes(a, _CHECK_VALUES), length) for a in arrays])
-    order = np.lexsort((checks, keys))
-    same = (keys[order[1:]] == keys[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
-    repeated = np.zeros(len(keys), bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    return np.split(repeated, np.cumsum([len(a) - length + 1 for a in arrays])[:-1])
+    suffixes = SuffixOrder(texts, length)
+    counts = [len(t) - length + 1 for t in texts]
+    order = suffixes.sort(np.repeat(groups if groups is not None else np.zeros(len(texts), int), counts))
+    a, b = order[:-1], order[1:]
+    same = np.flatnonzero(suffixes.common_extension(a, b) == length)
+    repeated = np.zeros(len(suffixes.data), bool)
+    windows = np.lib.stride_tricks.sliding_window_view(suffixes.data, length)
+    for low in range(0, len(same), VERIFIED_AT_ONCE):
+        one, other = a[same[low:low + VERIFIED_AT_ONCE]], b[same[low:low + VERIFIED_AT_ONCE]]
+        equal = (windows[one] == windows[other]).all(axis=1)
+        repeated[one[equal]] = repeated[other[equal]] = True
+    return np.split(repeated[suffixes.starts], np.cumsum(counts)[:-1])
 
 
 def _ranges(flags: np.ndarray) -> np.ndarray:
@@ -102,7 +181,8 @@ def _resolve(contexts: DataFrame, length: int, most_contexts: int) -> DataFrame:
     buckets = "anchor long, content long, ranges array<struct<low: long, high: long>>"
 
     def sort_suffixes(group: pd.DataFrame) -> pd.DataFrame:
-        flags = repeated_starts(list(group["body"]), length)
+        group = group.sort_values("anchor")
+        flags = repeated_starts(list(group["body"]), length, group["anchor"].factorize()[0])
         return pd.DataFrame({"anchor": group["anchor"], "content": group["content"], "ranges": [
             [{"low": a, "high": b} for a, b in _ranges(f).tolist()] for f in flags]})
 
@@ -126,7 +206,7 @@ def _resolve(contexts: DataFrame, length: int, most_contexts: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
-                             text_col: str = "text", most_contexts: int = 5000) -> DataFrame:
+                             text_col: str = "text", most_contexts: int = 1000) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts elsewhere.
 
     Texts are judged as UTF-8 bytes and never across rows; all occurrences go,
