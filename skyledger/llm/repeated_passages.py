@@ -53,7 +53,7 @@ class SuffixOrder:
     A suffix is the place of its first byte in all texts joined.  Two suffixes
     are compared by the length of their common extension, found by binary search
     on hashes of substrings: about log2(length) steps, however much they share.
-    The byte after it decides.
+    The byte after it decides.  Most pairs differ within eight bytes already.
     """
 
     def __init__(self, texts: list[bytes], length: int):
@@ -62,6 +62,10 @@ class SuffixOrder:
         prefix = prefix_hashes(self.data, _VALUES)
         self.steps = [1 << k for k in reversed(range(length.bit_length()))]
         self.hashes = [window_hashes(prefix, step) for step in self.steps]
+        self.heads = np.zeros(len(self.data), np.uint64)  # the first bytes of each suffix as one number
+        for k in range(min(length, 8)):
+            self.heads <<= np.uint64(8)
+            self.heads[:len(self.data) - k] |= self.data[k:]
         sizes = np.array([len(t) for t in texts])
         ends = np.cumsum(sizes)
         self.starts = np.concatenate([np.arange(end - size, end - length + 1) for size, end in zip(sizes, ends)])
@@ -77,7 +81,7 @@ class SuffixOrder:
 
     def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which suffixes `a` come before their `b`; equal ones do not."""
-        first, second = self.data[a], self.data[b]
+        first, second = self.heads[a], self.heads[b]
         less = first < second
         tied = np.flatnonzero(first == second)
         a, b = a[tied], b[tied]
@@ -90,33 +94,26 @@ class SuffixOrder:
     def sort(self, groups: np.ndarray) -> np.ndarray:
         """Mergesort of the suffixes within each group; `groups` numbers those of `starts`, ascending.
 
-        Runs double in width.  A suffix moves to its rank in its own run plus the
-        number of suffixes of the neighbouring run before it, which a binary
-        search finds, for all suffixes of all runs at once.
+        Runs double in width.  A suffix of the right one of two runs moves behind
+        those of the left run that are not greater, which a binary search counts,
+        for all pairs of runs at once.  The others fill the gaps in their order.
         """
-        order = self.starts.copy()
-        low = np.searchsorted(groups, groups)
-        high = np.searchsorted(groups, groups, "right")
-        place = np.arange(len(order))
+        order = self.starts
+        index = np.arange(len(order)) - np.searchsorted(groups, groups)
         width = 1
-        while (wide := np.flatnonzero(high - low > width)).size:
-            run = (place[wide] - low[wide]) // width
-            left = run % 2 == 0
-            own = low[wide] + run * width
-            other = np.where(left, own + width, own - width)
-            start = np.minimum(other, high[wide])
-            lo, hi = start.copy(), np.minimum(other + width, high[wide])
-            open_ = np.flatnonzero(lo < hi)
-            while open_.size:
-                middle = (lo[open_] + hi[open_]) // 2
-                mine, theirs, is_left = order[wide[open_]], order[middle], left[open_]
-                # Of equal suffixes those of the left run stay first.
-                ahead = self.before(np.where(is_left, theirs, mine), np.where(is_left, mine, theirs)) == is_left
-                lo[open_] = np.where(ahead, middle + 1, lo[open_])
-                hi[open_] = np.where(ahead, hi[open_], middle)
-                open_ = open_[lo[open_] < hi[open_]]
-            moved = np.minimum(own, np.where(left, own, other)) + (place[wide] - own) + (lo - start)
-            order[moved] = order[wide]
+        while (right := np.flatnonzero(index // width % 2)).size:
+            mine, offset = order[right], index[right] % width
+            left_run = right - offset - width
+            count, step = np.zeros(len(right), np.int64), width
+            while step:
+                theirs = order[left_run + np.minimum(count + step, width) - 1]
+                count = np.minimum(count + step * ~self.before(mine, theirs), width)
+                step //= 2
+            merged, free = np.empty_like(order), np.ones(len(order), bool)
+            to = left_run + count + offset
+            merged[to], free[to] = mine, False
+            merged[free] = np.delete(order, right)
+            order = merged
             width *= 2
         return order
 
