@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.bag_minhash import bag_similarity, band_keys, shingle_bag, signatures
 from skyledger.llm.components import connected_components
+from skyledger.llm.rolling import mix
 from skyledger.llm.work import discard, stored
 
-# Texts are signed together until they hold about so many shingles.
+# Texts are signed, or compared, together until they hold about so many shingles.
 BLOCK_SHINGLES = 200_000
+# Small buckets are compared together until they hold about so many.
+SMALL_BLOCK = 25_000
+# A text takes room in a block like so many shingles, besides its own.
+TEXT_COST = 100
+# Shared shingles are counted so many at a time.
+COLUMNS = 4096
 
 
 def _bands(texts: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -42,25 +49,76 @@ def _star_pairs(entries: DataFrame) -> DataFrame:
             .select("a", F.col("node").alias("b"), "band"))
 
 
-def _rival_pairs(entries: DataFrame, roots: DataFrame, turns: int) -> DataFrame:
-    """Pairs of texts of different classes that share a bucket, in proportion to the bucket's size.
+def _numbered_shingles(text: str) -> np.ndarray:
+    """A text's shingles with repeats told apart, so that shared shingles can be counted as a set."""
+    hashes, counts = shingle_bag(text)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(hashes, counts) + repeat.astype(np.uint64)).view(np.int64)
 
-    Each member outside a bucket's largest class meets one text of that class,
-    another one in every bucket.  The next turn leaves that class out.
+
+def _alike(shingles: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """For every text in `left` and `right`: is their similarity at least `threshold`?"""
+    sizes = np.array([len(s) for s in shingles])
+    _, column, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column)
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        common += has[left] @ has[right].T
+    return common / (sizes[left][:, None] + sizes[right] - common.astype(float)) >= threshold
+
+
+def _links_between_classes(entries: DataFrame, roots: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Links of all texts of different classes that share a bucket.
+
+    A bucket's texts are dealt into blocks, and every two blocks are compared in
+    a task of their own, except two of one class.  Small buckets share a block.
     """
-    waiting = stored(entries.join(roots, "node", "left").select(
-        "band", "node", F.coalesce("root", "node").alias("root")), "rivals")
-    pairs = None
-    for turn in range(turns):
-        pick = F.min(F.struct(F.xxhash64("node", "band"), "node"))["node"]
-        largest = (waiting.groupBy("band", "root").agg(F.count("*").alias("n"), pick.alias("a")).groupBy("band")
-                   .agg(F.max(F.struct("n", "root", "a")).alias("top"), F.count("*").alias("classes"))
-                   .where("classes > 1").select("band", "top.a", F.col("top.root").alias("top")))
-        rest = stored(waiting.join(largest, "band").where("root != top"), "rivals")
-        met = rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-        pairs = met if pairs is None else pairs.union(met)
-        waiting = rest.select("band", "node", "root")
-    return pairs.distinct()
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "shingles": [_numbered_shingles(t) for t in batch["text"]]})
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = np.flatnonzero(group["block"] == group["x"]), np.flatnonzero(group["block"] == group["y"])
+        a, b = np.nonzero(_alike(list(group["shingles"]), left, right, threshold))
+        node, root = group["node"].to_numpy(), group["root"].to_numpy()
+        a, b = left[a], right[b]
+        other = root[a] != root[b]
+        return pd.DataFrame({"a": node[a[other]], "b": node[b[other]]})
+
+    classed = entries.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = classed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rest = stored(classed.join(mixed.select("band"), "band"), "rest")
+    shingles = stored(bodies.join(rest.select("node").distinct(), "node").mapInPandas(
+        number, "node binary, shingles array<long>"), "shingles")
+    sized = rest.join(shingles.select("node", (F.size("shingles") + TEXT_COST).alias("size")), "node")
+    total = stored(sized.groupBy("band").agg(F.sum("size").alias("total")), "sizes")
+    small = total.where(F.col("total") < SMALL_BLOCK).agg(F.sum("total")).first()[0] or 0
+    place = F.when(F.col("total") < SMALL_BLOCK, F.pmod("band", F.lit(small // SMALL_BLOCK + 1))).otherwise(F.col("band"))
+    placed = stored(sized.join(total, "band").select(place.alias("place"), "node", "root", "size").distinct(), "placed")
+    # A class that fills a block has blocks of its own; the others of a bucket share theirs.
+    weight = placed.groupBy("place", "root").agg(F.sum("size").alias("size")).select(
+        "place", "root", "size", F.when(F.col("size") >= BLOCK_SHINGLES, F.col("root")).alias("own"))
+    blocks = weight.groupBy("place", "own").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = stored(
+        placed.drop("size").join(weight.drop("size"), ["place", "root"]).alias("t")
+        .join(blocks.alias("s"), (F.col("t.place") == F.col("s.place")) & F.col("t.own").eqNullSafe(F.col("s.own")))
+        .select("t.place", "node", "root", "t.own",
+                F.xxhash64("t.own", F.pmod(F.xxhash64("node"), "blocks")).alias("block")), "dealt")
+    block = dealt.select("place", "own", "block").distinct()
+    two = (block.select("place", F.col("own").alias("own_x"), F.col("block").alias("x"))
+           .join(block.select("place", F.col("own").alias("own_y"), F.col("block").alias("y")), "place")
+           .where("x <= y AND (own_x IS NULL OR own_y IS NULL OR own_x != own_y)")
+           .select("place", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")))
+    found = stored(dealt.drop("own").join(two, ["place", "block"]).join(shingles, "node")
+                   .groupBy("place", "x", "y").applyInPandas(compare, "a binary, b binary").distinct(), "links")
+    discard(rest, shingles, total, placed, dealt)
+    return found
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 4,
@@ -117,7 +175,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
             waiting = (pairs.join(found, ["a", "b"], "left_anti")
                        .select(F.col("b").alias("node"), "band"))
     roots = connected_components(links)
-    found = linked(_rival_pairs(entries.select("node", "band"), roots, turns))
+    found = _links_between_classes(entries.select("node", "band"), roots, bodies, threshold)
     roots = connected_components(links.union(found))
     discard(entries, bodies, found, *used)
     member = signed.select("id", "node").join(roots, "node", "left").select(

@@ -100,6 +100,24 @@ def test_classes_of_many_edited_copies_equal_brute_force(spark):
     assert [r["class_id"] for r in got] == want
 
 
+def test_no_link_between_texts_of_a_crowded_bucket_is_lost(spark):
+    rng, texts = random.Random(2), []
+    base = [f"w{rng.randint(0, 5000)}" for _ in range(120)]
+    for _ in range(400):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(0, 9)):
+            copy[at] = f"edit{rng.randint(0, 2)}"
+        texts.append(" ".join(copy))
+    bags, want = [shingle_bag(t) for t in texts], list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if want[i] != want[j] and bag_similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    got = near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["class_id"] for r in got] == want
+
+
 def test_typographic_punctuation_is_no_part_of_a_word():
     plain = shingle_bag('He said "good day, Zoë" - then - left... for 10 km')
     typeset = shingle_bag("He said \u201cgood day, Zoë\u201d \u2014 then\u2014left\u2026 for 10\u00a0km")
