@@ -133,13 +133,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     Texts that agree in one of `bands` bands of a BagMinHash signature meet in a
     bucket.  With 20 bands of 4, a pair at 0.8 misses all of them once in
     37,000 times.  A bucket's members are compared with its centre, the text
-    with the most company in all buckets, so work stays in proportion to the
-    bucket's size; those unlike the centre are compared anew with a centre of
-    their own in the next turn.  Where a bucket then still holds several
-    classes, each text outside the largest one is compared with a text of that
-    class, a different one in each of the buckets that they share; then again
-    without that class.  Two classes stay apart only if none of these
-    comparisons finds their link.
+    with the most company in all buckets; those unlike the centre are compared
+    anew with a centre of their own in the next turn.  These turns only join most
+    texts cheaply.  Where a bucket then still holds several classes, every two of
+    its texts that are in different classes are compared, whatever its size, so no
+    link between texts that share a bucket is lost.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text_col)).alias("node"),
                         F.col(text_col).alias("text"))
