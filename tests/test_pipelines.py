@@ -255,3 +255,11 @@ def test_hourly_ingest_twice_changes_nothing(spark, scratch):
     twice = Counter(normalise([tuple(r) for r in wh.read("current_weather").collect()]))
     assert once == twice
     assert result.inserted == 0
+
+
+def test_archive_is_the_same_for_classified_payloads(spark):
+    folder = data_dir("odd")
+    payloads = spark.read.schema(WEATHER_PAYLOADS).parquet(f"{folder}/weather_payloads.parquet")
+    raw = sorted(r[0] for r in PL.archivable(payloads).select("payload_id").collect())
+    classified = PL.archivable(PL.classify_payloads(payloads)).select("payload_id")
+    assert raw and sorted(r[0] for r in classified.collect()) == raw
