@@ -60,6 +60,15 @@ def test_upsert_equals_row_by_row_merge(spark, scale):
     assert counts == {"insert": ins, "update": upd}
 
 
+def test_upsert_joins_the_stored_rows_once(spark, capsys):
+    """Every merge reads the touched dates of staging, so a second join would double its work."""
+    target = spark.createDataFrame([], CURRENT_WEATHER)
+    batch = target.withColumn("payload_id", F.lit(1).cast("bigint"))
+    ST.upsert_staging(target, batch).explain("extended")
+    logical = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert logical.count("Join ") == 1
+
+
 def test_upsert_keeps_first_location_and_last_measures(spark):
     def row(pid, landed_min, country, lat, temp, city="Beta"):
         values = {c: None for c in STAGING_COLUMNS}
