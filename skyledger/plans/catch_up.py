@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.timefns import on_utc_days, utc_date
-from skyledger.operators import warehouse
+from skyledger.operators import staging, warehouse
 from skyledger.operators.payloads import loaded_rows, named_conditions
-from skyledger.plans.ingest import accept_payloads, merge_into_staging
-from skyledger.plans.refresh import refresh_warehouse
+from skyledger.plans.ingest import accept_payloads
+from skyledger.plans.refresh import STAR_TABLES, load_rows, observation_dates, refresh_marts
 from skyledger.session import configure_session
 from skyledger.sources.tables import Warehouse, materialize
 
 
 def catch_up(spark: SparkSession, payloads: DataFrame, root: str) -> dict[date, tuple[int, int]]:
-    """Ingest and refresh the warehouse at ``root`` day by day.
+    """Bring the warehouse at ``root`` to where ingesting and refreshing day by day would leave it.
 
     The responses that landed on a UTC day are merged into staging, then the
     warehouse is refreshed for that day, from the tables as the day before left
@@ -25,21 +25,41 @@ def catch_up(spark: SparkSession, payloads: DataFrame, root: str) -> dict[date,
     when a later day corrects it in staging.  Returns how many responses each
     day inserted into staging and how many updated it.
 
-    Responses are checked, archived and quarantined all at once, as no day's
-    outcome depends on another's.  Every step can be repeated, so a run that
-    stopped is simply started again: finished days change nothing, and the day
-    that broke off is completed.
+    All days are worked out at once, from the states that each staged row goes
+    through: the stored tables are read and joined once, however many days
+    there are.  Staging is written after the star schema, so a run that stopped
+    still finds the states it needs and is simply started again.
     """
     configure_session(spark)
     wh = Warehouse(spark, root)
-    batch = loaded_rows(accept_payloads(wh, payloads))
-    landed = F.col("ingestion_timestamp")
+    batch = materialize(loaded_rows(accept_payloads(wh, payloads)))
     days = sorted(r[0] for r in payloads.select(utc_date(F.col("landed_at"))).distinct().collect())
-    merged = {}
-    for day in days:
-        merged[day] = merge_into_staging(wh, batch.where(on_utc_days(landed, day)), skip_stored_unkeyed=True)
-        refresh_warehouse(spark, root, day)
-    return merged
+    if not days:
+        return {}
+    for name in ["current_weather", *STAR_TABLES]:
+        wh.ensure(name)
+    dates = observation_dates(batch)
+    touched = wh.read("current_weather", dates)
+    batch = staging.fresh_rows(touched, batch)
+    history = materialize(staging.staging_history(touched, batch))
+    on_dates = F.coalesce(on_utc_days(F.col("observation_time"), [d for d in dates if d is not None]),
+                          F.lit(None in dates))
+    states = history.unionByName(staging.unchanged(wh.read("current_weather").where(~on_dates)))
+
+    ingested = F.col("ingestion_timestamp")
+    merged = dict(batch.groupBy(utc_date(ingested)).count().collect())
+    added = dict(history.where("added").groupBy("since").count().collect())
+    held = F.col("until").isNull() | (F.col("until") > utc_date(ingested))
+    day_rows = materialize(states.where(on_utc_days(ingested, days) & held))
+    # What was stored before counts as seen on the first day, unless that day replaced it.
+    first = F.lit(days[0])
+    seen = (states.where(F.col("until").isNull() | (F.col("until") > first))
+            .withColumn("since", F.coalesce("since", first)))
+    loaded = load_rows(wh, day_rows, warehouse.new_conditions(
+        wh.read("dim_weather_condition"), seen, ("since", "ingestion_timestamp")), first_day=True)
+    wh.write_dates("current_weather", history.where("until IS NULL"))
+    refresh_marts(wh, loaded)
+    return {day: (added.get(day, 0), merged.get(day, 0) - added.get(day, 0)) for day in days}
 
 
 def link_all_conditions(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:

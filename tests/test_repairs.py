@@ -5,10 +5,15 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import jobs
+from skyledger.functions.timefns import on_utc_days
 from skyledger.operators.grouping import climate_groups
-from skyledger.plans.ingest import poll_and_ingest
+from skyledger.operators.payloads import flatten_payloads
+from skyledger.plans.catch_up import catch_up
+from skyledger.plans.ingest import merge_into_staging, poll_and_ingest
+from skyledger.plans.refresh import MART_TABLES, STAR_TABLES, refresh_warehouse
 from skyledger.schemas import TABLES
 from skyledger.sources.tables import Warehouse
 from tests.test_landed_files import NOON, response
@@ -52,6 +57,51 @@ def test_catch_up_builds_on_the_day_before_and_can_be_repeated(spark, scratch):
         assert wh.read("rejected_payloads").count() == 1 and wh.read("bridge_observation_weather").count() == 3
 
 
+def empty_star(spark, root):
+    for name in STAR_TABLES:
+        write(spark, root, name, [])
+
+
+def test_catch_up_leaves_what_loading_each_day_on_its_own_leaves(spark, scratch):
+    stored = [staged("Old", -200, 1.0, -200) | {"weather_id": 801}, staged("A", 2, 4.0, 1), staged(None, 0, 5.0, 25),
+              # Ingested on the second day: replaced before it, on it, after it and never; the third comes twice.
+              staged("A", 0, 2.0, 25), staged("A", 1, 3.0, 24), staged("A", 3, 6.0, 25), staged("A", 3, 6.5, 25),
+              staged("C", 0, 7.0, 25)]
+    snow, sleet = ([{"id": 600, "main": "Snow", "description": d, "icon": "13d"}] for d in ("snow", "a sleet"))
+    payloads = [landed(1, 0, "A", 0, 10.0), landed(2, 26, "A", 60, 11.0), landed(3, 50, "A", 180, 12.0),
+                landed(4, 51, "A", 60, 13.0), landed(5, 1, "B", 0, 14.0, weather=snow),
+                landed(6, 27, "B", 0, 15.0, weather=sleet), landed(7, 28, "B", 0, 16.0), landed(8, 49, "A", 120, 17.0)]
+    for kind in ("together", "apart"):
+        empty_star(spark, f"{scratch}/{kind}")
+        write(spark, f"{scratch}/{kind}", "current_weather", stored)
+        write(spark, f"{scratch}/{kind}", "weather_payloads", payloads)
+    together, apart = (Warehouse(spark, f"{scratch}/{kind}") for kind in ("together", "apart"))
+    rows = together.read("weather_payloads")
+    counts = catch_up(spark, rows, together.root)
+    for day in sorted(counts):
+        batch = flatten_payloads(rows.where(on_utc_days(F.col("landed_at"), day)))
+        assert merge_into_staging(apart, batch, skip_stored_unkeyed=True) == counts[day]
+        refresh_warehouse(spark, apart.root, day)
+    assert len(counts) == 3
+    for name in ["current_weather", *STAR_TABLES, *MART_TABLES]:
+        got, want = (sorted(map(repr, wh.read(name).collect())) for wh in (together, apart))
+        assert got and got == want, name
+
+
+def test_catch_up_takes_no_more_jobs_for_more_days(spark, scratch):
+    def jobs_for(days):
+        root, context = f"{scratch}/{days}", spark.sparkContext
+        empty_star(spark, root)
+        write(spark, root, "current_weather", [staged("Old", -200, 1.0, -200)])
+        write(spark, root, "weather_payloads", [landed(i, 24 * i, "A", 24 * 60 * i, 1.0) for i in range(days)])
+        context.setJobGroup(root, "catch up")
+        catch_up(spark, Warehouse(spark, root).read("weather_payloads"), root)
+        context.setJobGroup("", "")
+        return len(context.statusTracker().getJobIdsForGroup(root))
+
+    assert 0 < jobs_for(5) < 1.5 * jobs_for(1)
+
+
 def landed(i, hours, name, minutes, degrees, **extra):
     """A response that landed `hours` after noon, for an observation `minutes` after noon."""
     main = json.loads(response(name))["main"] | {"temp": degrees}
